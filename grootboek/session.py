@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session running the engine should have: UTC dates, adaptive
 # execution (runtime join choice, skew splitting, partition coalescing).
@@ -26,4 +27,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.sparkContext.getCheckpointDir()
     if value:
         return value
-    return spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers and cut its lineage.
+
+    With a checkpoint folder (the shared folder a cluster names in
+    ``spark.checkpoint.dir``) this is a reliable checkpoint, which survives
+    lost executors. Without one it falls back to a memory-and-disk persist.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
