@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grootboek.config import PAGE_SIZE
+from grootboek.schemas import LEDGER
 
 TXN_KEY = ["ledger_id", "trans_id"]
 
@@ -130,3 +131,18 @@ def category_frequency(current: DataFrame) -> DataFrame:
 def uncategorised_rows(current: DataFrame) -> DataFrame:
     """Rows with no category at all (not the default category, not '')."""
     return current.filter(F.col("category").isNull())
+
+
+def stamp_batch(rows: DataFrame, ts, batch_id: str) -> DataFrame:
+    """Ledger rows of one write: every row gets the same change time and the
+    batch id, in the ledger's column order."""
+    stamped = rows.withColumn("ts_changed", F.lit(ts).cast("timestamp")).withColumn("batch_id", F.lit(batch_id))
+    return stamped.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER.fields])
+
+
+def append_versions(log: DataFrame, rows: DataFrame, ts, batch_id: str) -> DataFrame:
+    """The log after writing ``rows`` as batch ``batch_id``: rows of other
+    batches unchanged, any earlier copy of this batch replaced. Identical
+    batch rows stay separate."""
+    others = log.filter(~F.col("batch_id").eqNullSafe(F.lit(batch_id)))
+    return others.unionByName(stamp_batch(rows, ts, batch_id))

@@ -77,3 +77,16 @@ SELECT ledger_id, file_name, row_no, d AS txn_date,
        CAST(abs(v) AS DECIMAL(18,2)) AS amount,
        CASE WHEN col_14 = 'NGM' THEN 0 ELSE 1 END AS analyse_ind
 FROM r WHERE d IS NOT NULL AND v IS NOT NULL"""
+
+_ID_VALUES = ["txn_date", "financial_type", "transaction_type", "party", "amount", "analyse_ind"]
+
+STAMP_NEW_SQL = f"""
+WITH rabo AS ({NORMALISE_RABOBANK_SQL}),
+asn AS ({NORMALISE_ASN_SQL}),
+u AS (SELECT *, 'Rabobank' AS source FROM rabo UNION ALL SELECT *, 'ASN Bank' AS source FROM asn),
+o AS (SELECT *, row_number() OVER (PARTITION BY source, ledger_id, file_name, {", ".join(_ID_VALUES)}
+                                   ORDER BY row_no) AS occ FROM u)
+SELECT ledger_id, file_name, row_no, txn_date, financial_type, transaction_type, party, amount, analyse_ind,
+       source, 0 AS line_no, 'Niet-gecategoriseerd' AS category, CAST(NULL AS VARCHAR) AS group_name,
+       {banks.transaction_id_sql("ledger_id", "source", "file_name", *_ID_VALUES, "occ")} AS trans_id
+FROM o"""

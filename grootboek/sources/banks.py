@@ -164,10 +164,16 @@ def normalise_asn(export: DataFrame) -> Normalised:
     return _finish(df, asn_amount("col_10"), parse_day_first_date("col_00"))
 
 
+# Separator between id fields and the marker standing for a null field.
+ID_SEPARATOR = "\x1f"
+ID_NULL = "\x1e"
+
+
 def transaction_id(*cols: Column) -> Column:
-    """A replay-stable id: SHA-256 of the given values, shown as a UUID-shaped
-    text. A JSON struct keeps the encoding unambiguous, nulls included."""
-    h = F.sha2(F.to_json(F.struct(*cols)), 256)
+    """A replay-stable id: SHA-256 of the given values as text, joined by a
+    unit separator with nulls marked, shown in the 8-4-4-4-12 form of a UUID."""
+    text = F.concat_ws(ID_SEPARATOR, *[F.coalesce(c.cast("string"), F.lit(ID_NULL)) for c in cols])
+    h = F.sha2(text, 256)
     return F.concat_ws(
         "-",
         F.substring(h, 1, 8),
@@ -178,6 +184,16 @@ def transaction_id(*cols: Column) -> Column:
     )
 
 
+def transaction_id_sql(*exprs: str) -> str:
+    """The same id as ``transaction_id`` written as DuckDB SQL."""
+    parts = ", ".join(f"coalesce(CAST({e} AS VARCHAR), chr(30))" for e in exprs)
+    h = f"sha256(concat_ws(chr(31), {parts}))"
+    return (
+        f"substring({h}, 1, 8) || '-' || substring({h}, 9, 4) || '-' || substring({h}, 13, 4) || '-' || "
+        f"substring({h}, 17, 4) || '-' || substring({h}, 21, 12)"
+    )
+
+
 def stamp_new(rows: DataFrame, source: str) -> DataFrame:
     """Give normalised rows their source, line 0, the default category, no
     group and an id derived from ledger, source, file, the row's values and
