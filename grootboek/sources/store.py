@@ -37,6 +37,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file rather than a folder."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def _list_dirs(spark: SparkSession, root: str) -> list[str]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):
