@@ -41,5 +41,10 @@ def materialise(df: DataFrame) -> DataFrame:
     lost executors. Without one it falls back to a memory-and-disk persist.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Persisting first lets the checkpoint write reuse the computed rows
+        # instead of computing the plan a second time.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist(blocking=False)
+        return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
