@@ -86,7 +86,10 @@ def budget_view(budget: DataFrame, year: int) -> DataFrame:
     parse, or lies in another year, are dropped."""
     start = month_start()
     return (
-        budget.withColumn("month_start", start)
+        # The text prefix test is implied by the parsed date's year, and
+        # unlike it reaches the Parquet scan as a pushed filter.
+        budget.filter(F.col("year_month").startswith(F.lit(f"{year}-")))
+        .withColumn("month_start", start)
         .filter(in_year(year, "month_start"))
         .select(
             "ledger_id",
@@ -290,6 +293,10 @@ def budget_against_actual(actual_rows: DataFrame, budget_rows: DataFrame, ledger
     ``actual_rows`` carry ``net_amount``, ``budget_rows`` carry ``budget``;
     both are already cut to the report's period. ``ledgers`` lists the
     ledgers that get a total row even without any rows.
+
+    Categories and totals come out of one rollup over the joined per-category
+    sums, so the inputs are computed once; each ledger also contributes one
+    zero row without a category, which gives an empty ledger its zero total.
     """
     keys = ["ledger_id", "category"]
     actual = (
@@ -305,23 +312,30 @@ def budget_against_actual(actual_rows: DataFrame, budget_rows: DataFrame, ledger
     zero = F.lit(0).cast(MONEY_SUM)
     per_category = actual.join(budget, keys, "full").select(
         *keys,
-        F.lit(False).alias("is_total"),
         F.coalesce("budget", zero).alias("budget"),
         F.coalesce("actual", zero).alias("actual"),
     )
-    # The total row sums per-category rows, which are few per ledger; the
-    # ledger list (one row each) gives empty ledgers their zero total.
-    sums = per_category.groupBy("ledger_id").agg(
-        F.sum("budget").cast(MONEY_SUM).alias("budget"), F.sum("actual").cast(MONEY_SUM).alias("actual")
+    empty = ledgers.select("ledger_id", F.lit(None).cast("string").alias("category"), zero.alias("budget"),
+                           zero.alias("actual"))
+    rolled = (
+        per_category.unionByName(empty)
+        .rollup("ledger_id", "category")
+        .agg(
+            F.sum("budget").cast(MONEY_SUM).alias("budget"),
+            F.sum("actual").cast(MONEY_SUM).alias("actual"),
+            F.grouping("category").alias("_total"),
+            F.grouping("ledger_id").alias("_all"),
+        )
+        .filter((F.col("_all") == 0) & ((F.col("_total") == 1) | F.col("category").isNotNull()))
     )
-    totals = ledgers.join(sums, "ledger_id", "left").select(
+    is_total = F.col("_total") == 1
+    rows = rolled.select(
         "ledger_id",
-        F.lit(TOTAL_LABEL).alias("category"),
-        F.lit(True).alias("is_total"),
-        F.coalesce("budget", zero).alias("budget"),
-        F.coalesce("actual", zero).alias("actual"),
+        F.when(is_total, F.lit(TOTAL_LABEL)).otherwise(F.col("category")).alias("category"),
+        is_total.alias("is_total"),
+        "budget",
+        "actual",
     )
-    rows = per_category.unionByName(totals)
     delta = (F.col("budget") - F.col("actual")).cast(MONEY_SUM)
     ratio = ratio_2dp("actual", "budget")
     order = Window.partitionBy("ledger_id").orderBy(
@@ -336,6 +350,18 @@ def budget_against_actual(actual_rows: DataFrame, budget_rows: DataFrame, ledger
     )
 
 
+def daily_spending(rows: DataFrame) -> DataFrame:
+    """Per (ledger, category, day) of non-income rows: the counted net amount
+    and whether any row was counted — small enough to derive both the year-to-date
+    cutoff (every row counts) and the actuals (counted rows) from one pass."""
+    net = F.when(F.col("financial_type") == F.lit(CREDIT), -F.col("amount")).otherwise(F.col("amount"))
+    counted = F.col("analyse_ind") == 1
+    return rows.groupBy("ledger_id", "category", "txn_date").agg(
+        F.sum(F.when(counted, net)).alias("net_amount"),
+        F.max(F.coalesce(counted, F.lit(False))).alias("counted"),
+    )
+
+
 def gross_category_totals(rows_year: DataFrame, budget_rows: DataFrame) -> DataFrame:
     """Unsigned amount per category, income included, against budget, with
     delta and ratio and no total row."""

@@ -104,10 +104,14 @@ def budget_vs_actual_ytd(spark: SparkSession, folder: str, year: int = DEFAULT_Y
     year (uncounted rows too). Actuals stop before that day, the budget
     includes the cutoff month.
     """
-    cur = current(spark, folder)
-    cutoff = R.expense_cutoff(cur, year)
-    spending = R.analysis_view(L.year_slice(cur, year)).filter(R.not_income())
-    actual = spending.join(cutoff, "ledger_id", "inner").filter(F.col("txn_date") < F.col("cutoff"))
+    spending = L.year_slice(current(spark, folder), year).filter(R.not_income())
+    daily = R.daily_spending(spending)
+    cutoff = daily.groupBy("ledger_id").agg(F.last_day(F.max("txn_date")).alias("cutoff"))
+    actual = (
+        daily.filter(F.col("counted"))
+        .join(cutoff, "ledger_id", "inner")
+        .filter(F.col("txn_date") < F.col("cutoff"))
+    )
     budget = R.budget_view(tables.budget_lines(spark, folder), year).filter(R.not_income())
     return R.budget_against_actual(actual, R.cut_budget(budget, cutoff), _ledgers(spark, folder))
 
