@@ -70,6 +70,19 @@ def analysis_columns(analysis: DataFrame) -> DataFrame:
     )
 
 
+def daily_facts(analysis: DataFrame) -> DataFrame:
+    """Counted rows summed per (ledger, day, group, category, direction):
+    every report of a year groups by a subset of these keys, so one small
+    aggregate serves them all and the version log is resolved only once."""
+    return analysis.groupBy(
+        "ledger_id", "txn_date", "year_month", "group_name", "category", "financial_type", "income_ind"
+    ).agg(
+        F.sum("net_amount").alias("net_amount"),
+        F.sum("amount").alias("amount"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
 def month_start(year_month: Column | str = "year_month") -> Column:
     """First day of a ``yyyy-M`` or ``yyyy-MM`` month; null for other text."""
     ym = F.col(year_month) if isinstance(year_month, str) else year_month

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from grootboek.operators import ledger as L
 from grootboek.operators import reports as R
+from grootboek.session import materialise
 from grootboek.sources import tables
 
 DEFAULT_YEAR = 2026
@@ -29,13 +30,19 @@ def analysis(spark: SparkSession, folder: str) -> DataFrame:
     return R.analysis_view(current(spark, folder))
 
 
+def year_facts(spark: SparkSession, folder: str, year: int) -> DataFrame:
+    """The year's counted rows as materialised daily facts (see
+    ``daily_facts``): the log is resolved once however many reports and
+    cutoffs read them."""
+    return materialise(R.daily_facts(L.year_slice(analysis(spark, folder), year)))
+
+
 def _year_inputs(spark: SparkSession, folder: str, year: int):
-    """The year's analysis rows and its budget cut at the report cutoff."""
-    rows = analysis(spark, folder)
-    rows_year = L.year_slice(rows, year)
+    """The year's daily facts and its budget cut at the report cutoff."""
+    facts = year_facts(spark, folder, year)
     budget = R.budget_view(tables.budget_lines(spark, folder), year)
-    cut = R.cut_budget(budget, R.report_cutoff(rows, year))
-    return rows_year, cut
+    cut = R.cut_budget(budget, R.report_cutoff(facts, year))
+    return facts, cut
 
 
 def analysis_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,15 +83,15 @@ def group_variance(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -
 
 
 def expense_share(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return R.expense_share(L.year_slice(analysis(spark, folder), year))
+    return R.expense_share(year_facts(spark, folder, year))
 
 
 def debit_share(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return R.debit_share(L.year_slice(analysis(spark, folder), year))
+    return R.debit_share(year_facts(spark, folder, year))
 
 
 def available_groups(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return R.available_groups(L.year_slice(analysis(spark, folder), year))
+    return R.available_groups(year_facts(spark, folder, year))
 
 
 def _ledgers(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +112,7 @@ def budget_vs_actual_ytd(spark: SparkSession, folder: str, year: int = DEFAULT_Y
     includes the cutoff month.
     """
     spending = L.year_slice(current(spark, folder), year).filter(R.not_income())
-    daily = R.daily_spending(spending)
+    daily = materialise(R.daily_spending(spending))
     cutoff = daily.groupBy("ledger_id").agg(F.last_day(F.max("txn_date")).alias("cutoff"))
     actual = (
         daily.filter(F.col("counted"))
