@@ -156,3 +156,58 @@ WHERE a.e IS NOT NULL AND b.e IS NOT NULL"""
 REMOVE_CATEGORIES_SQL = """
 SELECT * FROM category_periods
 WHERE NOT (starts_with(category, 'Diversen') AND ends_with(category, 'potje'))"""
+
+_KEY_MATCH = " AND ".join(f"x.{c} IS NOT DISTINCT FROM y.{c}" for c in CATEGORY_KEY)
+
+
+def _overlap_sql(new: str, others: str, new_end: str) -> str:
+    """New periods overlapping another period of the same ledger and category name."""
+    return f"""SELECT 1 FROM {new} n JOIN (SELECT *, {_END_SQL} AS e FROM {others}) o
+        ON n.ledger_id = o.ledger_id AND n.category = o.category
+       AND NOT (n.group_name = o.group_name AND n.begin_year = o.begin_year)
+       AND o.begin_year IS NOT NULL AND o.e IS NOT NULL AND n.begin_year <= o.e AND o.begin_year <= {new_end}"""
+
+
+ADD_CATEGORIES_SQL = f"""
+WITH new AS (
+    SELECT DISTINCT ledger_id, '{DEFAULT_NEW_GROUP}' AS group_name, '{DEFAULT_NEW_CATEGORY}' AS category,
+           {DEFAULT_NEW_BEGIN} AS begin_year, '' AS end_year
+    FROM category_periods
+),
+bad AS (
+    SELECT 1 FROM new WHERE group_name IS NULL OR category IS NULL OR begin_year IS NULL
+    UNION ALL
+    SELECT 1 FROM new n JOIN category_periods o USING (ledger_id, group_name, category, begin_year)
+    UNION ALL
+    {_overlap_sql("new", "category_periods", "9999")}
+)
+SELECT * FROM category_periods
+UNION ALL
+SELECT * FROM new WHERE NOT EXISTS (SELECT 1 FROM bad)"""
+
+EDIT_CATEGORIES_SQL = f"""
+WITH e AS (
+    SELECT ledger_id, group_name, category, begin_year FROM category_periods
+    WHERE category = 'Sport' AND trim(end_year) = '2022'
+),
+remaining AS (
+    SELECT * FROM category_periods y
+    WHERE NOT EXISTS (SELECT 1 FROM e x WHERE {_KEY_MATCH})
+),
+new AS (SELECT ledger_id, group_name, category, begin_year, '2021' AS end_year FROM e),
+bad AS (
+    SELECT 1 FROM new WHERE ledger_id IS NULL OR group_name IS NULL OR category IS NULL OR begin_year IS NULL
+    UNION ALL
+    SELECT 1 FROM new n JOIN remaining r USING (ledger_id, group_name, category, begin_year)
+    UNION ALL
+    SELECT 1 FROM new GROUP BY ledger_id, group_name, category, begin_year HAVING count(*) > 1
+    UNION ALL
+    {_overlap_sql("new", "remaining", "2021")}
+    UNION ALL
+    {_overlap_sql("new", "new", "2021")}
+)
+SELECT * FROM remaining WHERE NOT EXISTS (SELECT 1 FROM bad)
+UNION ALL
+SELECT * FROM new WHERE NOT EXISTS (SELECT 1 FROM bad)
+UNION ALL
+SELECT * FROM category_periods WHERE EXISTS (SELECT 1 FROM bad)"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from grootboek.operators import categories as C
 from grootboek.operators import ledger as L
 from grootboek.plans.reports import CURRENT_ROWS_CTE, DEFAULT_YEAR, current
+from grootboek.session import materialise
 from grootboek.sources import store, tables
 
 DEFAULT_SEARCH_TEXT = "Supermarkt"
@@ -69,10 +70,12 @@ def ledger_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per ledger: current rows, surplus duplicates, rows with an invalid
     category, rows without a category and uncategorised rows.
 
-    All five counts come from one pass over the current ledger plus two
-    small per-ledger aggregates, joined on ledger_id.
+    The current ledger (only the columns the counts need) is resolved once
+    and materialised for its three consumers; each count is a per-ledger
+    aggregate, and the ledger list left-joins them with zeros for none.
     """
-    cur = current(spark, folder)
+    keep = ["ledger_id", "trans_id", "line_no", "txn_date", "party", "amount", "category"]
+    cur = materialise(current(spark, folder).select(*keep))
     base = cur.groupBy("ledger_id").agg(
         F.count(F.lit(1)).alias("n_current"),
         F.count(F.when(F.col("category").isNull(), 1)).alias("n_null_category"),
@@ -138,3 +141,38 @@ CATEGORY_FREQUENCY_SQL = "WITH " + CURRENT_ROWS_CTE + """
 SELECT ledger_id, category, count(*) AS n_rows FROM current_rows GROUP BY ALL"""
 
 UNCATEGORISED_ROWS_SQL = "WITH " + CURRENT_ROWS_CTE + "\nSELECT * FROM current_rows WHERE category IS NULL"
+
+LEDGER_QUALITY_SUMMARY_SQL = "WITH " + CURRENT_ROWS_CTE + """,
+periods AS (
+    SELECT ledger_id, category AS p_category, begin_year AS p_begin,
+           CASE WHEN end_year IS NULL OR trim(end_year) IN ('', 'None') THEN 9999
+                ELSE TRY_CAST(trim(end_year) AS INT) END AS p_end
+    FROM category_periods
+),
+base AS (
+    SELECT ledger_id, count(*) AS n_current,
+           count(*) FILTER (WHERE category IS NULL) AS n_null_category,
+           count(*) FILTER (WHERE category = 'Niet-gecategoriseerd') AS n_uncategorised
+    FROM current_rows GROUP BY ledger_id
+),
+dups AS (
+    SELECT ledger_id, sum(n - 1) AS n_duplicate FROM (
+        SELECT ledger_id, trans_id, line_no, txn_date, party, amount, count(*) AS n
+        FROM current_rows GROUP BY ALL HAVING count(*) > 1)
+    GROUP BY ledger_id
+),
+inv AS (
+    SELECT ledger_id, count(*) AS n_invalid FROM current_rows c
+    WHERE c.category IS NOT NULL AND c.category <> 'Niet-gecategoriseerd'
+      AND NOT EXISTS (SELECT 1 FROM periods p WHERE p.ledger_id = c.ledger_id AND p.p_category = c.category
+                      AND p.p_begin <= year(c.txn_date) AND year(c.txn_date) <= p.p_end)
+    GROUP BY ledger_id
+),
+ledgers AS (SELECT DISTINCT ledger_id FROM ledger_log)
+SELECT l.ledger_id,
+       CAST(coalesce(n_current, 0) AS BIGINT) AS n_current,
+       CAST(coalesce(n_duplicate, 0) AS BIGINT) AS n_duplicate,
+       CAST(coalesce(n_invalid, 0) AS BIGINT) AS n_invalid,
+       CAST(coalesce(n_null_category, 0) AS BIGINT) AS n_null_category,
+       CAST(coalesce(n_uncategorised, 0) AS BIGINT) AS n_uncategorised
+FROM ledgers l LEFT JOIN base USING (ledger_id) LEFT JOIN dups USING (ledger_id) LEFT JOIN inv USING (ledger_id)"""

@@ -26,6 +26,9 @@ CASES = {
     "regroup_ledger": (C.regroup_ledger, C.REGROUP_LEDGER_SQL),
     "overlapping_category_periods": (C.overlapping_category_periods, C.OVERLAPPING_CATEGORY_PERIODS_SQL),
     "remove_categories": (C.remove_categories, C.REMOVE_CATEGORIES_SQL),
+    "add_categories": (C.add_categories, C.ADD_CATEGORIES_SQL),
+    "edit_categories": (C.edit_categories, C.EDIT_CATEGORIES_SQL),
+    "ledger_quality_summary": (L.ledger_quality_summary, L.LEDGER_QUALITY_SUMMARY_SQL),
     "read_budget": (B.read_budget, B.READ_BUDGET_SQL),
     "budget_files": (B.budget_files, B.BUDGET_FILES_SQL),
     "retract_budget_files": (B.retract_budget_files, B.RETRACT_BUDGET_FILES_SQL),
