@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grootboek.sources import banks, tables
+from grootboek.sources import banks, store, tables
 
 
 def normalise_rabobank(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +90,16 @@ SELECT ledger_id, file_name, row_no, txn_date, financial_type, transaction_type,
        source, 0 AS line_no, 'Niet-gecategoriseerd' AS category, CAST(NULL AS VARCHAR) AS group_name,
        {banks.transaction_id_sql("ledger_id", "source", "file_name", *_ID_VALUES, "occ")} AS trans_id
 FROM o"""
+
+
+def write_normalised(spark: SparkSession, folder: str, out_root: str) -> dict[str, str]:
+    """Write both banks' accepted rows and their rejects (with reasons) under
+    ``out_root``: ``rows/<bank>`` and ``rejects/<bank>``."""
+    out = {}
+    for bank, result in (
+        ("rabobank", banks.normalise_rabobank(tables.rabo_export_rows(spark, folder))),
+        ("asn", banks.normalise_asn(tables.asn_export_rows(spark, folder))),
+    ):
+        out[f"rows/{bank}"] = store.write_side_output(result.rows, f"{out_root.rstrip('/')}/rows/{bank}")
+        out[f"rejects/{bank}"] = store.write_side_output(result.rejects, f"{out_root.rstrip('/')}/rejects/{bank}")
+    return out
