@@ -6,7 +6,7 @@ key, join, grouping and window in the engine includes it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ LEDGER = T.StructType(
         T.StructField("group_name", T.StringType()),
         T.StructField("category", T.StringType()),
         T.StructField("analyse_ind", T.IntegerType()),
-        T.StructField("ts_changed", T.TimestampType()),
+        T.StructField("ts_changed", T.TimestampNTZType()),
         T.StructField("batch_id", T.StringType()),
     ]
 )
@@ -72,3 +72,10 @@ NORMALISED_COLUMNS = [
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast ``df`` to ``schema``, by name, in the schema's order."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def change_time(ts) -> Column:
+    """A change time as a wall-clock timestamp literal, independent of the
+    session time zone (the log stores timestamps without a zone)."""
+    text = ts.isoformat(sep=" ") if hasattr(ts, "isoformat") else str(ts)
+    return F.lit(text).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grootboek.config import SOURCE_RABOBANK
-from grootboek.schemas import LEDGER_COLUMNS
+from grootboek.schemas import LEDGER_COLUMNS, change_time
 from grootboek.sources.banks import transaction_id
 
 ORDER = ["extract_file", "unnamed_0"]
@@ -46,7 +46,7 @@ def _ledger_rows(df: DataFrame, trans_id: Column, line_no: Column, ts: dt.dateti
         F.lit(None).cast("string").alias("group_name"),
         F.col("sub_category").alias("category"),
         F.col("analyse_ind").cast("int").alias("analyse_ind"),
-        F.lit(ts).cast("timestamp").alias("ts_changed"),
+        change_time(ts).alias("ts_changed"),
         F.lit(batch_id).alias("batch_id"),
     ).select(*LEDGER_COLUMNS)
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from grootboek.config import SOURCE_ASN, SOURCE_RABOBANK
 from grootboek.operators import categorise as K
 from grootboek.operators import ledger as L
-from grootboek.schemas import LEDGER_COLUMNS
+from grootboek.schemas import LEDGER_COLUMNS, change_time
 from grootboek.sources import banks, store
 from grootboek.streaming.current_ledger import run_until_caught_up
 
@@ -82,7 +82,7 @@ def import_batch(
     if history_year is not None:
         history = L.year_slice(history, history_year)
     lines = K.categorise(stamped, history, periods)
-    out = lines.withColumn("ts_changed", F.lit(ts).cast("timestamp")).withColumn("batch_id", F.lit(batch_id))
+    out = lines.withColumn("ts_changed", change_time(ts)).withColumn("batch_id", F.lit(batch_id))
     store.append_batch(out.select(*LEDGER_COLUMNS), log_root, batch_id)
 
 
