@@ -6,6 +6,7 @@ import pytest
 
 from grootboek.plans import budget as B
 from grootboek.plans import categories as C
+from grootboek.plans import categorise as K
 from grootboek.plans import ledger as L
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
@@ -29,6 +30,7 @@ CASES = {
     "add_categories": (C.add_categories, C.ADD_CATEGORIES_SQL),
     "edit_categories": (C.edit_categories, C.EDIT_CATEGORIES_SQL),
     "ledger_quality_summary": (L.ledger_quality_summary, L.LEDGER_QUALITY_SUMMARY_SQL),
+    "party_modal_category": (K.party_modal_category, K.PARTY_MODAL_CATEGORY_SQL),
     "read_budget": (B.read_budget, B.READ_BUDGET_SQL),
     "budget_files": (B.budget_files, B.BUDGET_FILES_SQL),
     "retract_budget_files": (B.retract_budget_files, B.RETRACT_BUDGET_FILES_SQL),
