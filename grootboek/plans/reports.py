@@ -104,12 +104,14 @@ def _ledgers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def budget_vs_actual_ytd(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def budget_vs_actual_ytd(
+    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, include_month_end: bool = False
+) -> DataFrame:
     """Year-to-date budget against actual per expense category, with a total.
 
     The cutoff is the month end of the ledger's latest non-income row of the
-    year (uncounted rows too). Actuals stop before that day, the budget
-    includes the cutoff month.
+    year (uncounted rows too). Actuals stop before that day (on it too with
+    ``include_month_end``), the budget includes the cutoff month.
     """
     spending = L.year_slice(current(spark, folder), year).filter(R.not_income())
     daily = materialise(R.daily_spending(spending))
@@ -117,7 +119,7 @@ def budget_vs_actual_ytd(spark: SparkSession, folder: str, year: int = DEFAULT_Y
     actual = (
         daily.filter(F.col("counted"))
         .join(cutoff, "ledger_id", "inner")
-        .filter(F.col("txn_date") < F.col("cutoff"))
+        .filter((F.col("txn_date") <= F.col("cutoff")) if include_month_end else (F.col("txn_date") < F.col("cutoff")))
     )
     budget = R.budget_view(tables.budget_lines(spark, folder), year).filter(R.not_income())
     return R.budget_against_actual(actual, R.cut_budget(budget, cutoff), _ledgers(spark, folder))

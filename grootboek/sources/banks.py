@@ -273,3 +273,27 @@ def _with_file_rows(df: DataFrame, ledger_id: str | Column) -> DataFrame:
     )
     w = Window.partitionBy("file_name").orderBy("_pos")
     return df.withColumn("row_no", (F.row_number().over(w) - 1).cast("int")).drop("_pos")
+
+
+# Budget file header names and the columns they fill.
+BUDGET_HEADER = {"GROUP": "group_name", "CATEGORY": "category", "YEAR_MONTH": "year_month", "BUDGET": "budget"}
+
+
+def read_budget_csv(spark: SparkSession, paths: list[str], ledger_id: str | Column) -> DataFrame:
+    """Read budget files (UTF-8 with a header) as waiting uploads: the four
+    budget columns by name (other columns are ignored), the file name as
+    ``source_file`` and a row number per file. Values stay text;
+    ``import_budget_files`` validates them."""
+    df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(paths)
+    for header, name in BUDGET_HEADER.items():
+        df = df.withColumnRenamed(header, name) if header in df.columns else df.withColumn(
+            name, F.lit(None).cast("string")
+        )
+    rows = _with_file_rows(df, ledger_id)
+    return rows.select(
+        "ledger_id",
+        F.col("file_name").alias("source_file"),
+        "row_no",
+        *BUDGET_HEADER.values(),
+        F.lit(None).cast("string").alias("remark"),
+    )

@@ -119,3 +119,8 @@ def test_ratio_rounds_half_even(spark):
     from grootboek.functions.numbers import ratio_2dp
 
     assert [r.r for r in df.select(ratio_2dp("a", "b").alias("r")).collect()] == [0.12, 0.36, None]
+
+
+def test_month_end_variant_counts_the_last_day(spark, folder):
+    rows = {r.category: r.actual for r in P.budget_vs_actual_ytd(spark, folder, 2024, include_month_end=True).collect()}
+    assert rows["Kleding"] == Decimal("280.00") and rows["Total"] == Decimal("2350.00")
