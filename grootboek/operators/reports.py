@@ -32,8 +32,9 @@ def not_income(group_col: str = "group_name") -> Column:
     return ~F.col(group_col).eqNullSafe(F.lit(INCOME_GROUP))
 
 
-def analysis_view(current: DataFrame) -> DataFrame:
-    """Counted rows with ``year_month``, ``income_ind`` and ``net_amount``.
+def reporting_columns(current: DataFrame) -> DataFrame:
+    """Every row with ``year_month``, ``income_ind``, ``net_amount`` and
+    ``counted`` (analyse_ind = 1; a null indicator is not counted).
 
     ``net_amount`` makes ordinary income and spending both positive: it is
     negated for a credit outside income (a refund) and for a debit inside
@@ -44,16 +45,21 @@ def analysis_view(current: DataFrame) -> DataFrame:
         (F.col("financial_type") == F.lit(DEBIT)) & (ind == F.lit(INCOME_GROUP))
     )
     return (
-        current.filter(F.col("analyse_ind") == 1)
-        .withColumn("year_month", F.date_format("txn_date", "yyyy-MM"))
+        current.withColumn("year_month", F.date_format("txn_date", "yyyy-MM"))
         .withColumn("income_ind", ind)
         .withColumn(
             "net_amount",
             F.when(F.coalesce(negate, F.lit(False)), -F.col("amount")).otherwise(F.col("amount")),
         )
+        .withColumn("counted", F.coalesce(F.col("analyse_ind") == 1, F.lit(False)))
     )
 
 
+def analysis_view(current: DataFrame) -> DataFrame:
+    """Counted rows with ``year_month``, ``income_ind`` and ``net_amount``."""
+    return reporting_columns(current).filter(F.col("counted")).drop("counted")
+
+
 def analysis_columns(analysis: DataFrame) -> DataFrame:
     return analysis.select(
         "ledger_id",

@@ -1,8 +1,9 @@
 """Refreshing every dashboard table for one year in one run.
 
-The version log is resolved once and materialised; every report then reads
-that one current ledger and the year's budget, so the log's shuffle for
-version resolution is paid once instead of once per report.
+The version log is resolved once into a small daily aggregate of the year,
+which is materialised; every report then reads that aggregate and the
+year's budget, so the log's shuffle for version resolution is paid once
+instead of once per report, and the full current ledger is never written.
 """
 
 from __future__ import annotations
@@ -46,28 +47,43 @@ def _value_column(name: str, df: DataFrame):
 
 
 def build_dashboard(log: DataFrame, budget_lines: DataFrame, year: int = DEFAULT_YEAR) -> Dashboard:
-    """Every report of the dashboard for ``year`` from one materialised
-    current ledger."""
-    cur = materialise(L.current_ledger(log))
-    rows = R.analysis_view(cur)
-    rows_year = L.year_slice(rows, year)
+    """Every report of the dashboard for ``year`` from one materialised daily
+    aggregate of the year's current rows (counted or not).
+
+    Counted days are the daily facts of the year reports; non-income days,
+    counted or not, give the year-to-date cutoff. The version log is
+    resolved once and only the small aggregate is written.
+    """
+    rows = R.reporting_columns(L.year_slice(L.current_ledger(log), year))
+    daily = materialise(
+        rows.groupBy(
+            "ledger_id", "txn_date", "year_month", "group_name", "category", "financial_type", "income_ind",
+            "counted",
+        ).agg(
+            F.sum("net_amount").alias("net_amount"),
+            F.sum("amount").alias("amount"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
+    )
+    facts = daily.filter(F.col("counted"))
     budget = R.budget_view(budget_lines, year)
-    cut = R.cut_budget(budget, R.report_cutoff(rows, year))
+    cut = R.cut_budget(budget, R.report_cutoff(facts, year))
     ledgers = log.select("ledger_id").unionByName(budget_lines.select("ledger_id")).distinct()
-    cutoff = R.expense_cutoff(cur, year)
-    spending = R.analysis_view(L.year_slice(cur, year)).filter(R.not_income())
-    ytd_actual = spending.join(cutoff, "ledger_id").filter(F.col("txn_date") < F.col("cutoff"))
+    spending = daily.filter(R.not_income())
+    cutoff = spending.groupBy("ledger_id").agg(F.last_day(F.max("txn_date")).alias("cutoff"))
+    ytd_actual = spending.filter(F.col("counted")).join(cutoff, "ledger_id").filter(
+        F.col("txn_date") < F.col("cutoff")
+    )
     ytd_budget = R.cut_budget(budget.filter(R.not_income()), cutoff)
-    variance = R.monthly_variance(rows_year, cut)
     return Dashboard(
         tables={
-            "monthly_totals": R.monthly_totals(rows_year, cut),
-            "group_totals": R.group_totals(rows_year, cut),
-            "monthly_variance": variance,
-            "group_variance": R.group_variance(rows_year, cut),
-            "expense_share": R.expense_share(rows_year),
+            "monthly_totals": R.monthly_totals(facts, cut),
+            "group_totals": R.group_totals(facts, cut),
+            "monthly_variance": R.monthly_variance(facts, cut),
+            "group_variance": R.group_variance(facts, cut),
+            "expense_share": R.expense_share(facts),
             "budget_vs_actual_ytd": R.budget_against_actual(ytd_actual, ytd_budget, ledgers),
-            "available_groups": R.available_groups(rows_year),
+            "available_groups": R.available_groups(facts),
         }
     )
 
