@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grootboek.config import PAGE_SIZE
-from grootboek.schemas import LEDGER, change_time
+from grootboek.schemas import LEDGER, change_time, conform
 
 TXN_KEY = ["ledger_id", "trans_id"]
 
@@ -137,7 +137,7 @@ def stamp_batch(rows: DataFrame, ts, batch_id: str) -> DataFrame:
     """Ledger rows of one write: every row gets the same change time and the
     batch id, in the ledger's column order."""
     stamped = rows.withColumn("ts_changed", change_time(ts)).withColumn("batch_id", F.lit(batch_id))
-    return stamped.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER.fields])
+    return conform(stamped, LEDGER)
 
 
 def append_versions(log: DataFrame, rows: DataFrame, ts, batch_id: str) -> DataFrame:
