@@ -252,7 +252,7 @@ def _cross_pairs(postings: DataFrame, groups: DataFrame, percent: int, memory: i
 
 
 def link_near_duplicates(
-    df: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80, reach: int = 6
+    df: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80, reach: int = 16
 ) -> DataFrame:
     """Rows ``doc_id, n_shingles, component_id`` for every row of ``df``.
 
@@ -307,8 +307,7 @@ def link_near_duplicates(
     sets = stored(
         source.join(wanted, "doc_id", "left_semi")
         .select("text")
-        .mapInArrow(sets_of, "signature bigint, size bigint, shingles array<int>")
-        .dropDuplicates(["signature"]),
+        .mapInArrow(sets_of, "signature bigint, size bigint, shingles array<int>"),
         "join-sets",
     )
     near = stored(_similar(_neighbour_pairs(postings, percent, reach), sets, percent), "join-links")

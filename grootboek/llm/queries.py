@@ -15,6 +15,7 @@ from .jaccard_join import link_near_duplicates
 from .mixing import mix_sources
 from .sharding import shuffle_into_shards
 from .storage import stored
+from .suffix_tree_lm import score_documents
 from .url_filter import UrlRule, judge_urls
 from .words import WORD_PATTERN
 
@@ -87,3 +88,12 @@ def link_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, verbatim or edited, with the passage's place and score."""
     return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def score_document_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability under the suffix tree and under word frequencies.
+
+    A tenth of the documents, chosen by a checksum of the id, is held out from training.
+    """
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 10 == 0
+    return score_documents(_table(spark, folder, "documents"), "doc_id", "text", held_out)
