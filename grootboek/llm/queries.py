@@ -6,16 +6,21 @@ Each function takes ``(spark, folder)``, where ``folder`` holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontamination import find_leaks
 from .host_quality import breaks_rules, judge_by_host, with_measures
 from .jaccard_join import link_near_duplicates
+from .line_dedup import delete_repeated_lines
 from .mixing import mix_sources
 from .sharding import shuffle_into_shards
-from .storage import stored
+from .storage import new_path, stored
+from .substring_dedup import remove_repeated_passages
 from .suffix_tree_lm import score_documents
+from .token_codes import read_token_files, write_token_files
 from .url_filter import UrlRule, judge_urls
 from .words import WORD_PATTERN
 
@@ -28,6 +33,7 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 24
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +103,21 @@ def score_document_texts(spark: SparkSession, folder: str) -> DataFrame:
     """
     held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 10 == 0
     return score_documents(_table(spark, folder, "documents"), "doc_id", "text", held_out)
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, token count and checksum in the token files written from the whole table."""
+    path = new_path(spark, "token-files")
+    write_token_files(_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return read_token_files(spark, path)
+
+
+def remove_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, those in passages that also stand elsewhere, and a checksum of the rest."""
+    return remove_repeated_passages(_table(spark, folder, "documents"))
+
+
+def delete_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines, how many were deleted as copies, and a checksum of the text that is left."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return delete_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
