@@ -74,39 +74,42 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return both, np.bincount(place, np.concatenate(counts), len(both)).astype(np.int64)
 
 
-def _count_grams(depth: int, min_share: float):
-    """Count what follows each context in one task.
-
-    A context too rare in the task to matter is counted as its longest suffix
-    that is not, so every byte of every text counts, and what a task sends does
-    not grow with its texts.
+def _by_length(key: np.ndarray, count: np.ndarray, depth: int, rare: float) -> Iterator[pa.RecordBatch]:
+    """Rows ``length, gram, n``; contexts seen less than ``rare`` times pass their counts on to their suffix."""
+    for length in range(depth, -1, -1):
+        if not len(key):
+            return
+        first = np.flatnonzero(np.append(True, key[1:] >> _U(8) != key[:-1] >> _U(8)))
+        total = np.repeat(np.add.reduceat(count, first), np.diff(np.append(first, len(key))))
+        keep = (total >= rare) | (length == 0)
+        kept, n = key[keep].view(np.int64), count[keep]
+        for lo in range(0, len(kept), 100_000):
+            part = [pa.array(x[lo : lo + 100_000]) for x in (kept, n)]
+            same = pa.array(np.full(len(part[0]), length, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([same, *part], names=["length", "gram", "n"])
+        shorter = _U((1 << (8 * length)) - 1)
+        key, count = _merged([key[~keep] & shorter], [count[~keep]])
+
+
+def _count_grams(depth: int, min_share: float, most: int = 2_000_000):
+    """Count what follows each context, over stretches of text with up to ``most`` different contexts.
+
+    A context too rare in its stretch to matter is counted as its longest suffix
+    that is not. So every byte of every text counts, while memory and what a
+    stretch sends stay bounded.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+        key, count = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         for batch in batches:
             for lo, hi in slices(batch.column(0)):
                 words = split_words(batch.column(0)[lo:hi])
                 found, n = np.unique(_grams(*byte_stream(words, depth), depth), return_counts=True)
-                keys.append(found)
-                counts.append(n)
-                if sum(map(len, keys)) > 2 * len(keys[0]) + 4_000_000:
-                    key, count = _merged(keys, counts)
-                    keys, counts = [key], [count]
-        key, count = _merged(keys, counts)
-        rare = count.sum() * min_share / 8
-        for length in range(depth, -1, -1):
-            first = np.flatnonzero(np.diff(key >> _U(8), prepend=_U(0)) != 0) if len(key) else np.zeros(0, dtype=int)
-            first = np.union1d(first, [0]).astype(int) if len(key) else first
-            sizes = np.diff(np.append(first, len(key)))
-            total = np.repeat(np.add.reduceat(count, first), sizes) if len(key) else count
-            keep = (total >= rare) | (length == 0)
-            for lo in range(0, int(keep.sum()), 100_000):
-                part = [pa.array(x[keep][lo : lo + 100_000]) for x in (key.view(np.int64), count)]
-                same = pa.array(np.full(len(part[0]), length, dtype=np.int32))
-                yield pa.RecordBatch.from_arrays([same, *part], names=["length", "gram", "n"])
-            shorter = _U((1 << (8 * length)) - 1)
-            key, count = _merged([key[~keep] & shorter], [count[~keep]])
+                key, count = _merged([key, found], [count, n])
+                if len(key) > most:
+                    yield from _by_length(key, count, depth, count.sum() * min_share / 2)
+                    key, count = key[:0], count[:0]
+        yield from _by_length(key, count, depth, count.sum() * min_share / 2)
 
     return run
 
