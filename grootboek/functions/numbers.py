@@ -15,10 +15,10 @@ def _col(c: Column | str) -> Column:
 
 def parse_decimal_point(text: Column | str) -> Column:
     """Signed decimal text with a point (``-4.20``, ``+12``, `` 7.5 ``) as a
-    decimal(18,2) rounded half-even; null when it is anything else."""
+    decimal(18,2) rounded half-even; null when it is anything else or too large."""
     t = F.trim(_col(text))
     ok = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-    return F.when(ok, F.bround(t.try_cast("decimal(38,10)"), 2).cast(MONEY))
+    return F.when(ok, F.bround(t.try_cast("decimal(38,10)"), 2).try_cast(MONEY))
 
 
 def parse_decimal_comma(text: Column | str) -> Column:
@@ -27,7 +27,7 @@ def parse_decimal_comma(text: Column | str) -> Column:
     t = _col(text)
     ok = t.rlike(r"^[+-]?[0-9]+(,[0-9]+)?$")
     value = F.regexp_replace(F.regexp_replace(t, r"^\+", ""), ",", ".")
-    return F.when(ok, F.bround(value.try_cast("decimal(38,10)"), 2).cast(MONEY))
+    return F.when(ok, F.bround(value.try_cast("decimal(38,10)"), 2).try_cast(MONEY))
 
 
 def parse_printed_amount(text: Column | str) -> Column:
@@ -36,7 +36,7 @@ def parse_printed_amount(text: Column | str) -> Column:
     t = _col(text)
     value = F.replace(F.replace(t, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
     ok = value.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
-    return F.when(ok, F.bround(value.try_cast("decimal(38,10)"), 2).cast(MONEY))
+    return F.when(ok, F.bround(value.try_cast("decimal(38,10)"), 2).try_cast(MONEY))
 
 
 def ratio_2dp(numerator: Column | str, denominator: Column | str) -> Column:

@@ -166,6 +166,10 @@ def _violations(base: DataFrame, new: DataFrame) -> DataFrame:
         | F.col("category").isNull()
         | F.col("begin_year").isNull()
     ).select(*CATEGORY_KEY, F.lit("null name or begin year").alias("reason"))
+    text = F.trim(F.col("end_year").cast("string"))
+    unreadable = new.filter((text != "") & end_year_int().isNull()).select(
+        *CATEGORY_KEY, F.lit("unreadable end year").alias("reason")
+    )
     tagged = base.select(*CATEGORY_KEY, end_year_int().alias("_end"), F.lit(False).alias("_new")).unionByName(
         new_b.withColumn("_new", F.lit(True))
     )
@@ -191,7 +195,7 @@ def _violations(base: DataFrame, new: DataFrame) -> DataFrame:
     overlap = n.join(o, cond, "left_semi").select(
         *[F.col(f"n.{c}").alias(c) for c in CATEGORY_KEY], F.lit("overlapping period").alias("reason")
     )
-    return nulls.unionByName(repeated).unionByName(overlap)
+    return nulls.unionByName(unreadable).unionByName(repeated).unionByName(overlap)
 
 
 def _apply_change(base: DataFrame, new: DataFrame, original: DataFrame, extra_rejections=None) -> PeriodChange:

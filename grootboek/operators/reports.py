@@ -163,10 +163,11 @@ def cut_budget(budget_rows: DataFrame, cutoff: DataFrame) -> DataFrame:
 
 
 def closed_months(analysis: DataFrame, budget_rows: DataFrame, as_of: dt.date) -> DataFrame:
-    """Actuals of ``as_of``'s year and budget months that closed before the
-    first day of ``as_of``'s month, as one long table with a ``side`` column."""
+    """Actuals and budget of the months of ``as_of``'s year that closed before
+    ``as_of``'s month, as one long table with a ``side`` column."""
     first_of_month = dt.date(as_of.year, as_of.month, 1)
-    actual = analysis.filter(in_year(as_of.year)).select(
+    closed = in_year(as_of.year) & (F.col("txn_date") < F.lit(first_of_month))
+    actual = analysis.filter(closed).select(
         "ledger_id",
         F.lit("actual").alias("side"),
         "trans_id",

@@ -261,7 +261,7 @@ CLOSED_MONTHS_SQL = "WITH " + ANALYSIS_CTE + _budget_cte(DEFAULT_AS_OF.year) + f
 SELECT ledger_id, 'actual' AS side, trans_id, line_no, txn_date AS value_date, group_name, category,
        income_ind, net_amount AS value
 FROM analysis
-WHERE txn_date >= DATE '{DEFAULT_AS_OF.year}-01-01' AND txn_date < DATE '{DEFAULT_AS_OF.year + 1}-01-01'
+WHERE txn_date >= DATE '{DEFAULT_AS_OF.year}-01-01' AND txn_date < DATE '{DEFAULT_AS_OF.strftime("%Y-%m")}-01'
 UNION ALL
 SELECT ledger_id, 'budget', NULL, NULL, month_start, group_name, category, income_ind, budget
 FROM budget_rows

@@ -79,20 +79,13 @@ def read_snapshot(spark: SparkSession, root: str, schema: T.StructType | None =
 def append_batch(df: DataFrame, log_root: str, batch_id: str) -> str:
     """Append ``df`` to the ledger log as partition ``batch_id=<batch_id>``.
 
-    Dynamic partition overwrite replaces only that partition, so writing the
-    same batch again gives the same log instead of doubling it.
+    Only that partition is written, so writing the same batch again replaces it
+    instead of doubling it, also when nothing is left of the batch.
     """
-    spark = df.sparkSession
-    rows = df.withColumn("batch_id", F.lit(batch_id))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.select(*[c for c in LEDGER.fieldNames()]).write.mode("overwrite").partitionBy("batch_id").parquet(
-            log_root
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return f"{log_root.rstrip('/')}/batch_id={batch_id}"
+    escape = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    path = f"{log_root.rstrip('/')}/batch_id={escape(batch_id)}"
+    df.select(*[c for c in LEDGER.fieldNames() if c != "batch_id"]).write.mode("overwrite").parquet(path)
+    return path
 
 
 def read_log(spark: SparkSession, log_root: str) -> DataFrame:

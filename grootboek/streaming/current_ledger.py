@@ -1,78 +1,42 @@
 """Keeping the current ledger up to date while version batches keep arriving.
 
-The version log is read as a file stream. A stateful operator keyed by
-(ledger_id, trans_id) remembers only the newest (ts_changed, batch_id) it has
-seen for each transaction and a change counter. When a micro-batch brings a
-newer version, the operator emits all rows of that version (every line and
-stored copy) with the next counter value; a redelivered copy of the current
-version is emitted again and replaces the earlier emission; an older version
-arriving late is ignored but never makes the stream drop anything else.
-There is no watermark: a late row is never discarded for being late.
-
-Emitted rows are written per micro-batch to ``<out>/epoch=<id>`` with
-partition overwrite, so a micro-batch replayed after a failure rewrites the
-same partition instead of adding to it. The streaming checkpoint keeps the
-source offsets and the per-transaction state, so a restarted stream goes on
-where it stopped. The current ledger is the newest emission per transaction.
+The version log is read as a file stream. Of each micro-batch, the rows of the
+newest version of every transaction are written to ``<out>/epoch=<id>`` with
+overwrite, so a micro-batch replayed after a failure rewrites the same folder
+instead of adding to it. The streaming checkpoint keeps the source offsets, so a
+restarted stream goes on where it stopped.
+
+Readers take the newest version over all epochs. The lines of one version may
+arrive in several micro-batches; they are put together again. A row that comes
+in more than one epoch is a redelivery and counts as often as in the epoch that
+holds most copies of it. There is no watermark: late rows are never discarded.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from grootboek.schemas import LEDGER, LEDGER_COLUMNS
 from grootboek.session import checkpoint_dir
 from grootboek.sources.store import is_file
 
-STATE_SCHEMA = "ts_us long, batch_id string, seq long"
-EMITTED = T.StructType([*LEDGER.fields, T.StructField("seq", T.LongType())])
-
-
-def _micros(ts: pd.Series) -> pd.Series:
-    return pd.to_datetime(ts).astype("datetime64[us]").astype("int64")
-
-
-def _newest_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per transaction: emit the rows of a version newer than (or equal to)
-    the one seen so far, numbered with the transaction's next change count."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
-        return
-    rows["_ts"] = _micros(rows["ts_changed"])
-    best = rows.sort_values(["_ts", "batch_id"], ascending=False).iloc[0]
-    best_version = (int(best["_ts"]), str(best["batch_id"]))
-    seq = 0
-    if state.exists:
-        ts_us, batch_id, seq = state.get
-        if best_version < (int(ts_us), str(batch_id)):
-            return
-    current = rows[(rows["_ts"] == best_version[0]) & (rows["batch_id"] == best_version[1])]
-    state.update((best_version[0], best_version[1], int(seq) + 1))
-    out = current[LEDGER_COLUMNS].copy()
-    out["seq"] = int(seq) + 1
-    yield out
-
-
-def newest_versions(stream: DataFrame) -> DataFrame:
-    """The stateful part: a stream of emitted current versions."""
-    return stream.groupBy("ledger_id", "trans_id").applyInPandasWithState(
-        _newest_version, EMITTED, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """All rows of each transaction's newest version."""
+    version = F.struct("ts_changed", "batch_id")
+    newest = F.max(version).over(Window.partitionBy("ledger_id", "trans_id"))
+    return rows.withColumn("_newest", newest).filter(version == F.col("_newest")).drop("_newest")
 
 
 def _epoch_writer(out_root: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         target = f"{out_root.rstrip('/')}/epoch={epoch_id}"
-        batch.write.mode("overwrite").parquet(target)
+        newest_versions(batch).write.mode("overwrite").parquet(target)
 
     return write
 
@@ -92,10 +56,8 @@ def start_current_ledger_stream(
         log_path = folder
     source = reader.parquet(log_path).select(*LEDGER_COLUMNS)
     return (
-        newest_versions(source)
-        .writeStream.foreachBatch(_epoch_writer(out_root))
+        source.writeStream.foreachBatch(_epoch_writer(out_root))
         .option("checkpointLocation", checkpoint)
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
@@ -111,28 +73,24 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def read_current_ledger(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current ledger from the stream's emissions: per transaction, the
-    rows of its newest emission."""
-    emitted = spark.read.schema(EMITTED).parquet(f"{out_root.rstrip('/')}/epoch=*")
-    w = Window.partitionBy("ledger_id", "trans_id")
-    return (
-        emitted.withColumn("_last", F.max("seq").over(w))
-        .filter(F.col("seq") == F.col("_last"))
-        .select(*LEDGER_COLUMNS)
+    """The current ledger from the epochs written so far."""
+    written = spark.read.schema(T.StructType([*LEDGER.fields, T.StructField("epoch", T.LongType())])).option("basePath", out_root).parquet(out_root)
+    copies = (
+        newest_versions(written)
+        .groupBy("epoch", *LEDGER_COLUMNS)
+        .count()
+        .groupBy(*LEDGER_COLUMNS)
+        .agg(F.max("count").cast("int").alias("_copies"))
     )
+    return copies.select(*LEDGER_COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*LEDGER_COLUMNS)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one stream's output and checkpoint, under the
-    session's checkpoint folder. Only a local session without one falls back
-    to a temporary folder."""
+    """A new folder for one stream's output and checkpoint, under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
-    if base:
-        folder = f"{base.rstrip('/')}/{name}-{os.getpid()}-{id(spark)}-{os.urandom(4).hex()}"
-        return folder
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix=f"{name}-")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder to run streaming jobs")
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder to run streaming jobs")
+    return f"{base.rstrip('/')}/{name}-{os.urandom(8).hex()}"
 
 
 def current_ledger_stream(spark: SparkSession, log_path: str) -> DataFrame:

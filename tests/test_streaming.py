@@ -63,3 +63,16 @@ def test_stream_over_the_whole_log_equals_batch(spark):
     streamed = streams.current_ledger_stream(spark, d)
     batch = current_ledger(tables.ledger_log(spark, d))
     assert normalise(streamed.collect()) == normalise(batch.collect())
+
+
+def test_lines_of_one_version_may_arrive_in_different_micro_batches(spark, scratch_dir):
+    log = os.path.join(scratch_dir, "log")
+    rows = [_row("a", 0, 5, T1, "b1", "Supermarkt"), _row("a", 1, 5, T1, "b1", "Drogist")]
+    for k, row in enumerate(rows):
+        _write(spark, [row], os.path.join(log, "batch_id=b1", f"file={k}"))
+    results = []
+    for files in (1, None):
+        out, ckpt = (os.path.join(scratch_dir, f"{name}-{files}") for name in ("out", "ckpt"))
+        run_until_caught_up(start_current_ledger_stream(spark, log, out, ckpt, max_files_per_trigger=files))
+        results.append(normalise(read_current_ledger(spark, out).collect()))
+    assert results[0] == results[1] == normalise(spark.createDataFrame(rows, LEDGER).collect())
