@@ -148,9 +148,11 @@ def judge_by_host(df: DataFrame, host: str, failed: str, max_rate: float = 0.6)
     near misses. ``df`` is read twice, so pass a stored table.
     """
     df = df.drop("failure_rate", "kept")
-    verdicts = host_verdicts(df, host, failed, max_rate).select("host", "failure_rate", "host_rejected")
+    verdicts = host_verdicts(df, host, failed, max_rate).select(
+        F.col("host").alias("_host"), "failure_rate", F.col("host_rejected").alias("_rejected")
+    )
     return (
-        df.join(verdicts, df[host].eqNullSafe(verdicts["host"]), "left")
-        .withColumn("kept", ~F.col(failed) & ~F.col("host_rejected"))
-        .select(*df.columns, verdicts["failure_rate"], "kept")
+        df.join(verdicts, F.col(host).eqNullSafe(F.col("_host")), "left")
+        .withColumn("kept", ~F.col(failed) & ~F.col("_rejected"))
+        .select(*df.columns, "failure_rate", "kept")
     )

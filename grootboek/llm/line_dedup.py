@@ -108,13 +108,15 @@ def delete_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     kept = [c for c in df.columns if c.lower() not in ("n_lines", "n_removed")]
     key = F.xxhash64(doc_id, F.coalesce(text, F.lit("")))
     source = df.select(key.alias("key"), F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    found = stored(repeated_lines(source, min_lines), "repeated-lines").withColumnRenamed("key", "_key")
-    lines = F.filter(F.split(F.col(text), "\n"), lambda line, at: ~F.array_contains("removed", at))
-    cleaned = F.when(F.size("removed") > 0, F.array_join(lines, "\n")).otherwise(F.col(text))
+    found = stored(repeated_lines(source, min_lines), "repeated-lines").select(
+        F.col("key").alias("_key"), F.struct("n_lines", "removed").alias("_found")
+    )
+    lines = F.filter(F.split(F.col(text), "\n"), lambda line, at: ~F.array_contains("_found.removed", at))
+    cleaned = F.when(F.size("_found.removed") > 0, F.array_join(lines, "\n")).otherwise(F.col(text))
     return (
         df.select(*kept)
         .withColumn("_key", key)
         .join(found, "_key")
         .withColumn(text, cleaned)
-        .select(*kept, "n_lines", F.size("removed").cast("long").alias("n_removed"))
+        .select(*kept, "_found.n_lines", F.size("_found.removed").cast("long").alias("n_removed"))
     )

@@ -142,17 +142,17 @@ def mix_sources(
             .drop("match", "edge", "last"),
             "mix-thresholds",
         )
-    named = df.drop("size", "source_size", "target", "copies")
-    found = plan.select(match.alias("match"), "source_size", "target", "whole", "threshold")
-    return (
-        joined(
-            named.withColumn("size", F.coalesce(size.cast("long"), F.lit(0)))
-            .withColumn("match", F.struct(F.col(source).isNull().alias("none"), F.coalesce(source, F.lit("")).alias("name"))),
-            found,
-        )
-        .withColumn(
-            "copies",
-            F.least(F.col("whole") + (place < F.col("threshold")).cast("int"), F.lit(max_repeats)).cast("int"),
-        )
-        .select(*named.columns, "size", "source_size", "target", "copies")
+    kept = [c for c in df.columns if c.lower() not in ("size", "source_size", "target", "copies")]
+    found = plan.select(match.alias("_match"), F.struct("source_size", "target", "whole", "threshold").alias("_plan"))
+    own = F.struct(F.col(source).isNull().alias("none"), F.coalesce(source, F.lit("")).alias("name"))
+    copies = F.col("_plan.whole") + (F.col("_place") < F.col("_plan.threshold")).cast("int")
+    rows = df.select(
+        *kept, F.coalesce(size.cast("long"), F.lit(0)).alias("_size"), place.alias("_place"), own.alias("_match")
+    )
+    return rows.join(F.broadcast(found) if small else found, "_match").select(
+        *kept,
+        F.col("_size").alias("size"),
+        "_plan.source_size",
+        "_plan.target",
+        F.least(copies, F.lit(max_repeats)).cast("int").alias("copies"),
     )

@@ -18,7 +18,7 @@ import pyarrow as pa
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_BLOCK = 1 << 20
+_BLOCK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _U = np.uint64
 
@@ -120,7 +120,7 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     return Words(span_hashes(data, starts, ends, lower), bounds, starts, ends, data, offsets)
 
 
-def slices(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Cut a column into runs of rows with about ``max_bytes`` of text, so temporary arrays stay small."""
     _, offsets = raw_text(texts)
     lo = 0
