@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .storage import stored
+from .storage import stored, working_folder
 from .words import gram_hashes, mix, slices, split_words
 
 _U = np.uint64
@@ -210,7 +210,7 @@ def _neighbour_pairs(postings: DataFrame, percent: int, reach: int) -> DataFrame
     )
 
 
-def _cross_pairs(postings: DataFrame, groups: DataFrame, percent: int, memory: int = 8) -> DataFrame:
+def _cross_pairs(postings: DataFrame, groups: DataFrame, percent: int, folder: str, memory: int = 8) -> DataFrame:
     """Pairs of sets that share a list but no group.
 
     In each list the largest group is never paired with itself. A pair is
@@ -233,7 +233,8 @@ def _cross_pairs(postings: DataFrame, groups: DataFrame, percent: int, memory: i
         grouped.join(lists, "shingle").select(
             "shingle", "main", "group", "signature", "size", "place", F.collect_list("shingle").over(before).alias("known")
         ),
-        "join-entries",
+        "entries",
+        folder,
     )
     x = entries.where(F.col("group") != F.col("main")).alias("x")
     y = entries.alias("y")
@@ -279,41 +280,44 @@ def link_near_duplicates(
     for row in chunks.repartition("chunk").mapInArrow(_sum_chunks, "chunk int, load binary").collect():
         load[row["chunk"] * _CHUNK : (row["chunk"] + 1) * _CHUNK] = np.frombuffer(row["load"], dtype=np.uint32)
 
-    shingles = documents.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(16, shingles * (100 - percent) // 100 // 500_000)
-    postings = stored(
-        source.mapInArrow(_index(n, percent, load, buckets), _BLOB).groupBy("bucket").applyInArrow(_shared, _POSTING),
-        "join-postings",
-    )
+    with working_folder(df.sparkSession, "similarity-join") as folder:
+        shingles = documents.agg(F.sum("n_shingles")).first()[0] or 0
+        buckets = max(16, shingles * (100 - percent) // 100 // 500_000)
+        postings = stored(
+            source.mapInArrow(_index(n, percent, load, buckets), _BLOB).groupBy("bucket").applyInArrow(_shared, _POSTING),
+            "postings",
+            folder,
+        )
 
-    wanted = (
-        documents.groupBy("signature")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .join(postings.select("signature").distinct(), "signature", "left_semi")
-        .select("doc_id")
-    )
+        wanted = (
+            documents.groupBy("signature")
+            .agg(F.min("doc_id").alias("doc_id"))
+            .join(postings.select("signature").distinct(), "signature", "left_semi")
+            .select("doc_id")
+        )
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi in slices(batch.column(0)):
-                sets = [s for s in shingle_sets(batch.column(0)[lo:hi], n) if len(s)]
-                columns = [
-                    pa.array([_signature(s) for s in sets], pa.int64()),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([(s & _U(0xFFFFFFFF)).astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32())),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["signature", "size", "shingles"])
-
-    sets = stored(
-        source.join(wanted, "doc_id", "left_semi")
-        .select("text")
-        .mapInArrow(sets_of, "signature bigint, size bigint, shingles array<int>"),
-        "join-sets",
-    )
-    near = stored(_similar(_neighbour_pairs(postings, percent, reach), sets, percent), "join-links")
-    groups = stored(connected_components(near), "join-groups")
-    far = _similar(_cross_pairs(postings, groups, percent), sets, percent)
-    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(far))
+        def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for lo, hi in slices(batch.column(0)):
+                    sets = [s for s in shingle_sets(batch.column(0)[lo:hi], n) if len(s)]
+                    columns = [
+                        pa.array([_signature(s) for s in sets], pa.int64()),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array([(s & _U(0xFFFFFFFF)).astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32())),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names=["signature", "size", "shingles"])
+
+        sets = stored(
+            source.join(wanted, "doc_id", "left_semi")
+            .select("text")
+            .mapInArrow(sets_of, "signature bigint, size bigint, shingles array<int>"),
+            "sets",
+            folder,
+        )
+        near = stored(_similar(_neighbour_pairs(postings, percent, reach), sets, percent), "links", folder)
+        groups = stored(connected_components(near), "groups", folder)
+        far = _similar(_cross_pairs(postings, groups, percent, folder), sets, percent)
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(far))
 
     member = documents.join(groups, F.col("signature") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "signature").alias("group")
