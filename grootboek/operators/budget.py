@@ -50,14 +50,18 @@ class BudgetImport:
     rejections: DataFrame
 
 
-def import_budget_files(uploads: DataFrame, stored: DataFrame) -> BudgetImport:
+def import_budget_files(uploads: DataFrame, stored: DataFrame, replacing: bool = False) -> BudgetImport:
     """Validate waiting budget files against the stored budget.
 
     A file is accepted only when every row has a group, category and month
     and a budget that parses as a decimal with a point, no key occurs twice
-    in the file, and none of its keys is already stored for the ledger.
-    Every check is a grouped aggregate or a semi-join keyed on the file, so
-    files are validated in parallel and no file is collected anywhere.
+    in the file, none of its keys is already stored for the ledger, and no
+    other file that passes these checks holds one of them: of two such files
+    neither is more right, so both are rejected. With ``replacing``, stored
+    rows of the file itself don't count.
+
+    Every check is a grouped aggregate or a semi-join, so files are validated
+    in parallel and no file is collected anywhere.
     """
     rows = uploads.withColumn("_budget", parse_decimal_point("budget"))
     missing = (
@@ -69,23 +73,15 @@ def import_budget_files(uploads: DataFrame, stored: DataFrame) -> BudgetImport:
     per_row = rows.groupBy(*FILE_KEY).agg(
         F.max(missing.cast("int")).alias("_missing"), F.count(F.lit(1)).alias("_rows")
     )
-    repeated = (
-        rows.filter(~missing)
-        .groupBy(*FILE_KEY, *ROW_KEY)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .select(*FILE_KEY)
-        .distinct()
-        .withColumn("_repeated", F.lit(1))
-    )
-    stored_keys = stored.select("ledger_id", *ROW_KEY).distinct()
-    clashing = (
-        rows.filter(~missing)
-        .join(stored_keys, ["ledger_id", *ROW_KEY], "left_semi")
-        .select(*FILE_KEY)
-        .distinct()
-        .withColumn("_stored", F.lit(1))
-    )
+    keys = rows.filter(~missing).groupBy(*FILE_KEY, *ROW_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = keys.filter(F.col("_n") > 1).select(*FILE_KEY).distinct().withColumn("_repeated", F.lit(1))
+    taken = stored.select("ledger_id", *ROW_KEY, F.col("source_file").alias("_stored_file"))
+    if not replacing:
+        taken = taken.drop("_stored_file").distinct()
+    clashes = keys.join(taken, ["ledger_id", *ROW_KEY], "inner")
+    if replacing:
+        clashes = clashes.filter(~F.col("_stored_file").eqNullSafe(F.col("source_file")))
+    clashing = clashes.select(*FILE_KEY).distinct().withColumn("_stored", F.lit(1))
     verdict = (
         per_row.join(repeated, FILE_KEY, "left")
         .join(clashing, FILE_KEY, "left")
@@ -96,24 +92,31 @@ def import_budget_files(uploads: DataFrame, stored: DataFrame) -> BudgetImport:
             .when(F.col("_stored") == 1, F.lit("key already stored")),
         )
     )
-    good = verdict.filter(F.col("reason").isNull()).select(*FILE_KEY)
-    rejections = verdict.filter(F.col("reason").isNotNull()).select(*FILE_KEY, "_rows", "reason").withColumnRenamed(
-        "_rows", "n_rows"
+    fine = keys.join(verdict.filter(F.col("reason").isNull()), FILE_KEY, "left_semi")
+    shared = (
+        fine.groupBy("ledger_id", *ROW_KEY)
+        .agg(F.collect_set("source_file").alias("_files"))
+        .filter(F.size("_files") > 1)
+        .select("ledger_id", F.explode("_files").alias("source_file"))
+        .distinct()
+        .withColumn("_shared", F.lit("key also in another waiting file"))
     )
-    accepted = rows.join(good, FILE_KEY, "left_semi").select(
-        "ledger_id", "group_name", "category", "year_month", F.col("_budget").alias("budget"), "source_file"
+    verdict = verdict.join(shared, FILE_KEY, "left").withColumn("reason", F.coalesce("reason", "_shared"))
+    good = verdict.filter(F.col("reason").isNull()).select(*FILE_KEY)
+    rejections = verdict.filter(F.col("reason").isNotNull()).select(
+        *FILE_KEY, F.col("_rows").alias("n_rows"), "reason"
     )
+    accepted = rows.join(good, FILE_KEY, "left_semi").withColumn("budget", F.col("_budget"))
     return BudgetImport(accepted=accepted.select(*BUDGET_COLUMNS), rejections=rejections)
 
 
 def replace_budget_files(uploads: DataFrame, stored: DataFrame) -> BudgetImport:
-    """Re-import corrected files: each uploaded file first retracts the stored
-    rows of the same name, then is checked against what remains. The
+    """Re-import corrected files: each uploaded file is checked against the
+    stored rows of all other files, and replaces its own if it passes. The
     ``accepted`` frame is the resulting budget table: untouched rows, the old
-    rows of rejected files, and the rows of accepted files."""
-    files = uploads.select(*FILE_KEY).distinct()
-    remaining = retract_budget_files(stored, files)
-    result = import_budget_files(uploads, remaining)
-    accepted_files = result.accepted.select(*FILE_KEY).distinct()
-    kept = retract_budget_files(stored, accepted_files)
+    rows of rejected files, and the rows of accepted files. A rejected file's
+    old rows are back in the table, which is why the others must not clash
+    with them."""
+    result = import_budget_files(uploads, stored, replacing=True)
+    kept = retract_budget_files(stored, result.accepted.select(*FILE_KEY))
     return BudgetImport(accepted=kept.select(*BUDGET_COLUMNS).unionByName(result.accepted), rejections=result.rejections)

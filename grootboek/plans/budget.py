@@ -46,9 +46,16 @@ def commit_budget_import(result: B.BudgetImport, stored: DataFrame, table_root:
     return store.write_snapshot(table, table_root)
 
 
+def commit_budget_replacement(result: B.BudgetImport, table_root: str, rejects_path: str) -> str:
+    """Write the table that a replacement leaves as one new snapshot, and one
+    rejection per rejected file."""
+    store.write_side_output(result.rejections, rejects_path)
+    return commit_budget_snapshot(result.accepted, table_root)
+
+
 def commit_budget_snapshot(table: DataFrame, table_root: str) -> str:
-    """Write a whole budget table (after a retraction or a replacement) as
-    one new snapshot, so retraction and import commit together."""
+    """Write a whole budget table, such as one after a retraction, as one new
+    snapshot, so a reader sees all of the change or nothing."""
     return store.write_snapshot(table.select(*BUDGET.fieldNames()), table_root)
 
 
@@ -72,24 +79,24 @@ bad AS (
     SELECT ledger_id, source_file FROM up
     GROUP BY ledger_id, source_file, group_name, category, year_month HAVING count(*) > 1
     UNION
-    SELECT u.ledger_id, u.source_file FROM up u JOIN stored s
+    SELECT u.ledger_id, u.source_file FROM up u JOIN budget_lines s
       ON u.ledger_id = s.ledger_id AND u.group_name = s.group_name AND u.category = s.category
-     AND u.year_month = s.year_month
+     AND u.year_month = s.year_month AND {other_file}
+),
+fine AS (SELECT * FROM up ANTI JOIN bad USING (ledger_id, source_file)),
+shared AS (
+    SELECT ledger_id, group_name, category, year_month FROM fine GROUP BY ALL HAVING count(DISTINCT source_file) > 1
 ),
+clashing AS (SELECT * FROM fine SEMI JOIN shared USING (ledger_id, group_name, category, year_month)),
 accepted AS (
-    SELECT ledger_id, group_name, category, year_month, b AS budget, source_file FROM up
-    WHERE NOT EXISTS (SELECT 1 FROM bad WHERE bad.ledger_id = up.ledger_id AND bad.source_file = up.source_file)
+    SELECT ledger_id, group_name, category, year_month, b AS budget, source_file
+    FROM fine ANTI JOIN clashing USING (ledger_id, source_file)
 )"""
 
-IMPORT_BUDGET_FILE_SQL = "WITH stored AS (SELECT * FROM budget_lines)," + _UPLOAD_CHECK_CTE + """
+IMPORT_BUDGET_FILE_SQL = "WITH " + _UPLOAD_CHECK_CTE.format(other_file="true") + """
 SELECT * FROM accepted"""
 
-REPLACE_BUDGET_FILE_SQL = """WITH stored AS (
-    SELECT * FROM budget_lines b
-    WHERE NOT EXISTS (SELECT 1 FROM budget_uploads u WHERE u.ledger_id = b.ledger_id
-                      AND u.source_file = b.source_file)
-),""" + _UPLOAD_CHECK_CTE + """
-SELECT * FROM budget_lines b
-WHERE NOT EXISTS (SELECT 1 FROM accepted a WHERE a.ledger_id = b.ledger_id AND a.source_file = b.source_file)
+REPLACE_BUDGET_FILE_SQL = "WITH " + _UPLOAD_CHECK_CTE.format(other_file="s.source_file <> u.source_file") + """
+SELECT * FROM budget_lines ANTI JOIN accepted USING (ledger_id, source_file)
 UNION ALL
 SELECT * FROM accepted"""

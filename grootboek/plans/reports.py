@@ -37,7 +37,7 @@ def year_facts(spark: SparkSession, folder: str, year: int) -> DataFrame:
     return materialise(R.daily_facts(L.year_slice(analysis(spark, folder), year)))
 
 
-def _year_inputs(spark: SparkSession, folder: str, year: int):
+def year_inputs(spark: SparkSession, folder: str, year: int):
     """The year's daily facts and its budget cut at the report cutoff."""
     facts = year_facts(spark, folder, year)
     budget = R.budget_view(tables.budget_lines(spark, folder), year)
@@ -63,15 +63,15 @@ def closed_months(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_
 
 
 def monthly_totals(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return R.monthly_totals(*_year_inputs(spark, folder, year))
+    return R.monthly_totals(*year_inputs(spark, folder, year))
 
 
 def group_totals(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return R.group_totals(*_year_inputs(spark, folder, year))
+    return R.group_totals(*year_inputs(spark, folder, year))
 
 
 def monthly_variance(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return R.monthly_variance(*_year_inputs(spark, folder, year))
+    return R.monthly_variance(*year_inputs(spark, folder, year))
 
 
 def variance_pivot(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -79,7 +79,7 @@ def variance_pivot(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -
 
 
 def group_variance(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return R.group_variance(*_year_inputs(spark, folder, year))
+    return R.group_variance(*year_inputs(spark, folder, year))
 
 
 def expense_share(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -143,7 +143,7 @@ def category_month_pivot(
 ) -> DataFrame:
     """Category by month table for one group, on actuals and on the budget
     cut at the report cutoff, with row and column totals."""
-    rows_year, cut = _year_inputs(spark, folder, year)
+    rows_year, cut = year_inputs(spark, folder, year)
     actual = rows_year.filter(F.col("group_name") == F.lit(group)).select(
         "ledger_id", F.lit("actual").alias("side"), "category", F.col("txn_date").alias("d"),
         F.col("net_amount").alias("v"),
@@ -210,7 +210,7 @@ budget_rows AS (
 )"""
 
 
-def _year_cte(year: int) -> str:
+def year_cte(year: int) -> str:
     """Analysis rows of the year and the budget cut at the report cutoff."""
     return ANALYSIS_CTE + _budget_cte(year) + f""",
 analysis_year AS (
@@ -267,20 +267,20 @@ SELECT ledger_id, 'budget', NULL, NULL, month_start, group_name, category, incom
 FROM budget_rows
 WHERE month_start < DATE '{DEFAULT_AS_OF.strftime("%Y-%m")}-01'"""
 
-MONTHLY_TOTALS_SQL = "WITH " + _year_cte(Y) + """
+MONTHLY_TOTALS_SQL = "WITH " + year_cte(Y) + """
 SELECT ledger_id, 'actual' AS side, year_month, income_ind, sum(net_amount) AS total
 FROM analysis_year GROUP BY ALL
 UNION ALL
 SELECT ledger_id, 'budget', year_month, income_ind, sum(budget) FROM budget_cut GROUP BY ALL"""
 
-GROUP_TOTALS_SQL = "WITH " + _year_cte(Y) + """
+GROUP_TOTALS_SQL = "WITH " + year_cte(Y) + """
 SELECT ledger_id, 'actual' AS side, group_name, sum(net_amount) AS total
 FROM analysis_year WHERE income_ind = 'Uitgaven' AND group_name IS NOT NULL GROUP BY ALL
 UNION ALL
 SELECT ledger_id, 'budget', group_name, sum(budget)
 FROM budget_cut WHERE income_ind = 'Uitgaven' AND group_name IS NOT NULL GROUP BY ALL"""
 
-MONTHLY_VARIANCE_SQL = "WITH " + _year_cte(Y) + """,
+MONTHLY_VARIANCE_SQL = "WITH " + year_cte(Y) + """,
 b AS (SELECT ledger_id, year_month, income_ind, sum(budget) AS budget FROM budget_cut GROUP BY ALL),
 a AS (SELECT ledger_id, year_month, income_ind, sum(net_amount) AS actual FROM analysis_year GROUP BY ALL),
 v AS (
@@ -301,7 +301,7 @@ SELECT ledger_id, year_month,
          AS expense_delta
 FROM v GROUP BY ledger_id, year_month"""
 
-GROUP_VARIANCE_SQL = "WITH " + _year_cte(Y) + """,
+GROUP_VARIANCE_SQL = "WITH " + year_cte(Y) + """,
 b AS (SELECT ledger_id, group_name, sum(budget) AS budget FROM budget_cut
       WHERE income_ind = 'Uitgaven' AND group_name IS NOT NULL GROUP BY ALL),
 a AS (SELECT ledger_id, group_name, sum(net_amount) AS actual FROM analysis_year
@@ -311,7 +311,7 @@ SELECT ledger_id, group_name, budget, CAST(coalesce(actual, 0) AS DECIMAL(38,2))
        budget - coalesce(actual, 0) > 0 AS favourable
 FROM b LEFT JOIN a USING (ledger_id, group_name)"""
 
-EXPENSE_SHARE_SQL = "WITH " + _year_cte(Y) + """,
+EXPENSE_SHARE_SQL = "WITH " + year_cte(Y) + """,
 s AS (SELECT ledger_id, year_month, group_name, sum(net_amount) AS amount FROM analysis_year
       WHERE income_ind = 'Uitgaven' AND group_name IS NOT NULL GROUP BY ALL)
 SELECT ledger_id, year_month, group_name, amount,
@@ -319,7 +319,7 @@ SELECT ledger_id, year_month, group_name, amount,
             THEN CAST(amount AS DOUBLE) / CAST(sum(amount) OVER m AS DOUBLE) END AS share
 FROM s WINDOW m AS (PARTITION BY ledger_id, year_month)"""
 
-DEBIT_SHARE_SQL = "WITH " + _year_cte(Y) + """,
+DEBIT_SHARE_SQL = "WITH " + year_cte(Y) + """,
 s AS (SELECT ledger_id, year_month, group_name, sum(amount) AS debit FROM analysis_year
       WHERE financial_type = 'debet' AND group_name IS NOT NULL GROUP BY ALL)
 SELECT ledger_id, year_month, group_name, debit,
@@ -327,7 +327,7 @@ SELECT ledger_id, year_month, group_name, debit,
             THEN 100.0 * CAST(debit AS DOUBLE) / CAST(sum(debit) OVER m AS DOUBLE) END AS percent
 FROM s WINDOW m AS (PARTITION BY ledger_id, year_month)"""
 
-AVAILABLE_GROUPS_SQL = "WITH " + _year_cte(Y) + """
+AVAILABLE_GROUPS_SQL = "WITH " + year_cte(Y) + """
 SELECT DISTINCT ledger_id, group_name FROM analysis_year WHERE group_name IS NOT NULL"""
 
 
@@ -384,7 +384,7 @@ FROM scored"""
 BUDGET_VS_ACTUAL_YTD_SQL = _budget_vs_actual_sql(Y, ytd=True)
 BUDGET_VS_ACTUAL_TOTAL_SQL = _budget_vs_actual_sql(Y, ytd=False)
 
-GROSS_CATEGORY_TOTALS_SQL = "WITH " + _year_cte(Y) + f""",
+GROSS_CATEGORY_TOTALS_SQL = "WITH " + year_cte(Y) + f""",
 act AS (SELECT ledger_id, category, sum(amount) AS actual FROM analysis_year
         WHERE category IS NOT NULL GROUP BY ALL),
 bud AS (SELECT ledger_id, category, sum(budget) AS budget FROM budget_rows GROUP BY ALL),
@@ -417,7 +417,7 @@ u AS (SELECT * FROM per_cat UNION ALL SELECT * FROM totals)
 SELECT {keys}, category, is_total, {cols}, {r(total)} AS total FROM u"""
 
 
-CATEGORY_MONTH_PIVOT_SQL = "WITH " + _year_cte(Y) + _month_pivot_sql(
+CATEGORY_MONTH_PIVOT_SQL = "WITH " + year_cte(Y) + _month_pivot_sql(
     f"""SELECT ledger_id, 'actual' AS side, category, txn_date AS d, net_amount AS v FROM analysis_year
         WHERE group_name = '{DEFAULT_PIVOT_GROUP}'
         UNION ALL
@@ -427,7 +427,7 @@ CATEGORY_MONTH_PIVOT_SQL = "WITH " + _year_cte(Y) + _month_pivot_sql(
     rounded=True,
 )
 
-GROSS_CATEGORY_MONTH_PIVOT_SQL = "WITH " + _year_cte(Y) + _month_pivot_sql(
+GROSS_CATEGORY_MONTH_PIVOT_SQL = "WITH " + year_cte(Y) + _month_pivot_sql(
     f"""SELECT ledger_id, category, txn_date AS d, amount AS v FROM analysis_year
         WHERE group_name = '{DEFAULT_GROSS_PIVOT_GROUP}' AND category IS NOT NULL""",
     "ledger_id",

@@ -28,6 +28,7 @@ from grootboek.config import (
 )
 from grootboek.functions.text import drop_first_and_last, first_words, strip_chars
 from grootboek.schemas import NORMALISED_COLUMNS
+from grootboek.sources.files import FileRows, load_files, rows_by_name, rows_by_position
 
 # Rabobank export header names and the column names used here.
 RABOBANK_HEADER = {
@@ -45,6 +46,8 @@ RABOBANK_HEADER = {
     "Omschrijving-2": "omschrijving_2",
     "Omschrijving-3": "omschrijving_3",
 }
+# Header names without which a Rabobank file cannot be imported.
+RABOBANK_REQUIRED = ("Datum", "Bedrag", "Code", "Naam tegenpartij", "Omschrijving-1")
 ASN_COLUMNS = 18
 
 
@@ -194,7 +197,7 @@ def transaction_id_sql(*exprs: str) -> str:
     )
 
 
-def stamp_new(rows: DataFrame, source: str) -> DataFrame:
+def stamp_new(rows: DataFrame, source: str | Column) -> DataFrame:
     """Give normalised rows their source, line 0, the default category, no
     group and an id derived from ledger, source, file, the row's values and
     its occurrence among identical rows of the file.
@@ -204,9 +207,8 @@ def stamp_new(rows: DataFrame, source: str) -> DataFrame:
     whole row, so only identical rows ever meet in one group.
     """
     values = ["txn_date", "financial_type", "transaction_type", "party", "amount", "analyse_ind"]
-    same = Window.partitionBy("ledger_id", "file_name", *values).orderBy("row_no")
-    occ = F.row_number().over(same)
-    stamped = rows.withColumn("source", F.lit(source)).withColumn("_occ", occ)
+    same = Window.partitionBy("ledger_id", "source", "file_name", *values).orderBy("row_no")
+    stamped = rows.withColumn("source", F.lit(source)).withColumn("_occ", F.row_number().over(same))
     tid = transaction_id(
         F.col("ledger_id"), F.col("source"), F.col("file_name"), *[F.col(c) for c in values], F.col("_occ")
     )
@@ -227,52 +229,55 @@ def stamp_exports(rabobank: DataFrame, asn: DataFrame) -> DataFrame:
     )
 
 
-def read_rabobank_csv(spark: SparkSession, paths: list[str], ledger_id: str | Column) -> DataFrame:
-    """Read Rabobank CSV exports (Latin-1, with a header) as export rows.
+def rabobank_file_rows(files: DataFrame, encoding: str = "ISO-8859-1") -> FileRows:
+    """Rabobank export files (ledger_id, file_name, content) as export rows,
+    each file's columns found by its own header. ``encoding`` is for contents
+    still held as bytes."""
+    return rows_by_name(files, RABOBANK_HEADER, RABOBANK_REQUIRED, encoding)
 
-    Columns are taken by header name, each file with its own header; a row
-    number within its file is derived from the file's line order.
-    """
-    df = (
-        spark.read.option("header", True)
-        .option("encoding", "ISO-8859-1")
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(paths)
+
+def asn_file_rows(files: DataFrame) -> DataFrame:
+    """Headerless ASN export files as export rows ``col_00``..``col_17``."""
+    return rows_by_position(files, [f"col_{i:02d}" for i in range(ASN_COLUMNS)])
+
+
+@dataclass
+class ImportedFiles:
+    """Normalised rows of both banks, rejected records and rejected files."""
+
+    rows: DataFrame
+    rejects: DataFrame
+    rejected_files: DataFrame
+
+
+def import_bank_files(files: DataFrame) -> ImportedFiles:
+    """Raw export files of both banks (ledger_id, bank, file_name, content)
+    as one set of normalised transactions. Files of other banks, and Rabobank
+    files without a needed column, are rejected whole."""
+    rabobank = rabobank_file_rows(files.filter(F.col("bank") == F.lit(SOURCE_RABOBANK)))
+    asn = asn_file_rows(files.filter(F.col("bank") == F.lit(SOURCE_ASN)))
+    known = F.coalesce(F.col("bank").isin(SOURCE_RABOBANK, SOURCE_ASN), F.lit(False))
+    unknown = files.filter(~known).select("ledger_id", "bank", "file_name", F.lit("unknown bank").alias("reason"))
+    parts = [(SOURCE_RABOBANK, normalise_rabobank(rabobank.rows)), (SOURCE_ASN, normalise_asn(asn))]
+    rows, rejects = (
+        [getattr(n, side).withColumn("bank", F.lit(bank)) for bank, n in parts] for side in ("rows", "rejects")
     )
-    for header, name in RABOBANK_HEADER.items():
-        df = df.withColumnRenamed(header, name) if header in df.columns else df.withColumn(
-            name, F.lit(None).cast("string")
-        )
-    return _with_file_rows(df, ledger_id).select(
-        "ledger_id", "file_name", "row_no", *RABOBANK_HEADER.values()
+    columns = ["ledger_id", "bank", *[c for c in NORMALISED_COLUMNS if c != "ledger_id"]]
+    return ImportedFiles(
+        rows=rows[0].unionByName(rows[1]).select(*columns),
+        rejects=rejects[0].unionByName(rejects[1]).select("ledger_id", "bank", "file_name", "row_no", "reason"),
+        rejected_files=rabobank.rejected_files.withColumn("bank", F.lit(SOURCE_RABOBANK)).unionByName(unknown),
     )
 
 
-def read_asn_csv(spark: SparkSession, paths: list[str], ledger_id: str | Column) -> DataFrame:
-    """Read headerless ASN CSV exports (UTF-8) as export rows ``col_00``..``col_17``."""
-    df = spark.read.option("header", False).option("escape", '"').option("inferSchema", False).csv(paths)
-    for i in range(ASN_COLUMNS):
-        src = f"_c{i}"
-        df = df.withColumnRenamed(src, f"col_{i:02d}") if src in df.columns else df.withColumn(
-            f"col_{i:02d}", F.lit(None).cast("string")
-        )
-    return _with_file_rows(df, ledger_id).select(
-        "ledger_id", "file_name", "row_no", *[f"col_{i:02d}" for i in range(ASN_COLUMNS)]
-    )
+def read_rabobank_csv(spark: SparkSession, paths: list[str], ledger_id: str | Column) -> DataFrame:
+    """Rabobank CSV exports (Latin-1, with a header) as export rows."""
+    return rabobank_file_rows(load_files(spark, paths, ledger_id)).rows
 
 
-def _with_file_rows(df: DataFrame, ledger_id: str | Column) -> DataFrame:
-    """Add the file name and a 0-based row number within each file. Files are
-    read whole per split of a file, so ``monotonically_increasing_id`` orders
-    rows within one file; the row number is its rank within the file."""
-    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-    ledger = F.lit(ledger_id) if isinstance(ledger_id, str) else ledger_id
-    df = df.withColumn("file_name", name).withColumn("ledger_id", ledger).withColumn(
-        "_pos", F.monotonically_increasing_id()
-    )
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return df.withColumn("row_no", (F.row_number().over(w) - 1).cast("int")).drop("_pos")
+def read_asn_csv(spark: SparkSession, paths: list[str], ledger_id: str | Column) -> DataFrame:
+    """Headerless ASN CSV exports (UTF-8) as export rows."""
+    return asn_file_rows(load_files(spark, paths, ledger_id))
 
 
 # Budget file header names and the columns they fill.
@@ -280,20 +285,8 @@ BUDGET_HEADER = {"GROUP": "group_name", "CATEGORY": "category", "YEAR_MONTH": "y
 
 
 def read_budget_csv(spark: SparkSession, paths: list[str], ledger_id: str | Column) -> DataFrame:
-    """Read budget files (UTF-8 with a header) as waiting uploads: the four
-    budget columns by name (other columns are ignored), the file name as
-    ``source_file`` and a row number per file. Values stay text;
-    ``import_budget_files`` validates them."""
-    df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(paths)
-    for header, name in BUDGET_HEADER.items():
-        df = df.withColumnRenamed(header, name) if header in df.columns else df.withColumn(
-            name, F.lit(None).cast("string")
-        )
-    rows = _with_file_rows(df, ledger_id)
-    return rows.select(
-        "ledger_id",
-        F.col("file_name").alias("source_file"),
-        "row_no",
-        *BUDGET_HEADER.values(),
-        F.lit(None).cast("string").alias("remark"),
-    )
+    """Budget files (UTF-8 with a header) as waiting uploads, with the file
+    name as ``source_file``. Values stay text, and a column the file lacks is
+    null: ``import_budget_files`` validates them."""
+    rows = rows_by_name(load_files(spark, paths, ledger_id), BUDGET_HEADER).rows
+    return rows.withColumnRenamed("file_name", "source_file").withColumn("remark", F.lit(None).cast("string"))

@@ -76,11 +76,14 @@ class Deduplicated:
 
 def deduplicate_extract_ids(extract: DataFrame) -> Deduplicated:
     """Keep the first row (by extract file, index) per usable id; rows
-    without a usable id are all kept. The dropped rows are the surplus."""
+    without a usable id are all kept. The dropped rows are the surplus.
+
+    Only rows with an id are ranked, so the many without one never meet in
+    one window group."""
     w = Window.partitionBy("ledger_id", "trans_id").orderBy(*ORDER)
-    ranked = extract.withColumn("_rank", F.when(has_id(), F.row_number().over(w)).otherwise(F.lit(1)))
-    cols = extract.columns
+    ranked = extract.filter(has_id()).withColumn("_rank", F.row_number().over(w))
+    first = ranked.filter(F.col("_rank") == 1).drop("_rank")
     return Deduplicated(
-        kept=ranked.filter(F.col("_rank") == 1).select(*cols),
-        surplus=ranked.filter(F.col("_rank") > 1).select(*cols),
+        kept=first.unionByName(extract.filter(~has_id())),
+        surplus=ranked.filter(F.col("_rank") > 1).drop("_rank"),
     )

@@ -15,6 +15,7 @@ BUDGET_LINES = "budget_lines"
 BUDGET_UPLOADS = "budget_uploads"
 RABO_EXPORT_ROWS = "rabo_export_rows"
 ASN_EXPORT_ROWS = "asn_export_rows"
+BANK_FILES = "bank_files"
 STATEMENT_PAGES = "statement_pages"
 LEGACY_EXTRACT = "legacy_extract"
 
@@ -55,6 +56,10 @@ def asn_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ASN_EXPORT_ROWS)
 
 
+def bank_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, BANK_FILES)
+
+
 def statement_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, STATEMENT_PAGES)
 

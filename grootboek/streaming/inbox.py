@@ -4,7 +4,8 @@ Each bank has an inbox laid out as ``<inbox>/<ledger_id>/<export>.csv``. A
 file stream per bank picks up new files (the streaming checkpoint remembers
 which files were taken, so a file is imported once), and every micro-batch:
 
-1. reads the CSV rows with their file name and ledger (from the folder),
+1. parses each file by its own header, with its name and ledger (from the
+   folder); files without a needed column go to ``<work>/rejected_files``,
 2. normalises them, sending bad rows to ``<work>/rejects/<bank>/epoch=<id>``,
 3. stamps replay-stable ids and categorises the rows against the current
    ledger (without this batch's own earlier copy, if it is a replay),
@@ -19,9 +20,8 @@ Moving imported files to an archive folder is optional (``archive_dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from grootboek.config import SOURCE_ASN, SOURCE_RABOBANK
@@ -29,37 +29,10 @@ from grootboek.operators import categorise as K
 from grootboek.operators import ledger as L
 from grootboek.schemas import LEDGER_COLUMNS, change_time
 from grootboek.sources import banks, store
+from grootboek.sources.files import named_files
 from grootboek.streaming.current_ledger import run_until_caught_up
 
-RABOBANK_SCHEMA = T.StructType([T.StructField(h, T.StringType()) for h in banks.RABOBANK_HEADER])
-ASN_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(banks.ASN_COLUMNS)])
-
-
-def _with_file_rows(df: DataFrame) -> DataFrame:
-    """File name, ledger (the file's folder) and 0-based row number."""
-    path = F.col("_path")
-    parts = F.split(path, "/")
-    df = df.withColumn("file_name", F.element_at(parts, -1)).withColumn(
-        "ledger_id", F.element_at(parts, -2)
-    ).withColumn("_pos", F.monotonically_increasing_id())
-    w = Window.partitionBy("ledger_id", "file_name").orderBy("_pos")
-    return df.withColumn("row_no", (F.row_number().over(w) - 1).cast("int")).drop("_pos", "_path")
-
-
-def rabobank_rows(batch: DataFrame) -> DataFrame:
-    df = batch
-    for header, name in banks.RABOBANK_HEADER.items():
-        df = df.withColumnRenamed(header, name)
-    return _with_file_rows(df).select("ledger_id", "file_name", "row_no", *banks.RABOBANK_HEADER.values())
-
-
-def asn_rows(batch: DataFrame) -> DataFrame:
-    df = batch
-    for i in range(banks.ASN_COLUMNS):
-        df = df.withColumnRenamed(f"_c{i}", f"col_{i:02d}")
-    return _with_file_rows(df).select(
-        "ledger_id", "file_name", "row_no", *[f"col_{i:02d}" for i in range(banks.ASN_COLUMNS)]
-    )
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def import_batch(
@@ -98,21 +71,23 @@ def _start(
     archive_dir: str | None,
 ) -> StreamingQuery:
     tag = "rabobank" if source == SOURCE_RABOBANK else "asn"
-    reader = spark.readStream.option("recursiveFileLookup", False)
-    if source == SOURCE_RABOBANK:
-        reader = reader.schema(RABOBANK_SCHEMA).option("header", True).option("encoding", "ISO-8859-1")
-    else:
-        reader = reader.schema(ASN_SCHEMA).option("header", False)
-    reader = reader.option("escape", '"')
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    stream = reader.csv(f"{inbox.rstrip('/')}/*/").withColumn("_path", F.col("_metadata.file_path"))
-    parse = rabobank_rows if source == SOURCE_RABOBANK else asn_rows
+    stream = reader.load(f"{inbox.rstrip('/')}/*/")
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = f"{tag}-{epoch_id}"
+        files = named_files(batch, F.element_at(F.split("path", "/"), -2))
+        if source == SOURCE_RABOBANK:
+            read = banks.rabobank_file_rows(files)
+            rows = read.rows
+            store.write_side_output(
+                read.rejected_files, f"{work.rstrip('/')}/rejected_files/{tag}/epoch={epoch_id}"
+            )
+        else:
+            rows = banks.asn_file_rows(files)
         import_batch(
-            parse(batch), source, log_root, periods, batch_id,
+            rows, source, log_root, periods, f"{tag}-{epoch_id}",
             f"{work.rstrip('/')}/rejects/{tag}/epoch={epoch_id}", ts, history_year,
         )
 

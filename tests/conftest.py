@@ -19,6 +19,7 @@ TABLES = [
     "budget_uploads",
     "rabo_export_rows",
     "asn_export_rows",
+    "bank_files",
     "statement_pages",
     "legacy_extract",
 ]
