@@ -126,3 +126,27 @@ def test_replace_keeps_old_rows_of_rejected_files(spark):
     )
     table = {(r.source_file, r.budget) for r in B.replace_budget_files(uploads, stored).accepted.collect()}
     assert table == {("plan.csv", Decimal("1200.00")), ("gift.csv", Decimal("10.00"))}
+
+
+def test_waiting_files_never_leave_one_key_twice(spark):
+    # Made-up uploads: two new files share a key; a.csv takes a key of b.csv, whose own new version is bad.
+    stored = _budget(
+        spark,
+        [("l", "Woonlasten", "Huur", "2024-01", Decimal("1000.00"), "a.csv"),
+         ("l", "Giften", "Donaties", "2024-01", Decimal("10.00"), "b.csv")],
+    )
+    shared = spark.createDataFrame(
+        [("l", "x.csv", 0, "Aankopen", "Sport", "2024-01", "5.00", ""),
+         ("l", "y.csv", 0, "Aankopen", "Sport", "2024-01", "6.00", "")],
+        UPLOAD_SCHEMA,
+    )
+    result = B.import_budget_files(shared, stored)
+    assert result.accepted.isEmpty()
+    assert {r.reason for r in result.rejections.collect()} == {"key also in another waiting file"}
+    crossing = spark.createDataFrame(
+        [("l", "a.csv", 0, "Giften", "Donaties", "2024-01", "11.00", ""),
+         ("l", "b.csv", 0, "Giften", "Donaties", "2024-01", "n.v.t.", "")],
+        UPLOAD_SCHEMA,
+    )
+    table = B.replace_budget_files(crossing, stored).accepted
+    assert table.exceptAll(stored).isEmpty() and table.count() == 2
