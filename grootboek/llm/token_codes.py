@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -28,7 +29,11 @@ from pyspark.sql import functions as F
 from .words import raw_text, slices, span_hashes
 
 _DIRECTORY_BITS = 512
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_WHITE = " \t\n\v\f\r"
+_SPACE = np.isin(np.arange(256), list(_WHITE.encode()))
+_LETTER_OR_DIGIT = np.array([k < 128 and chr(k).isalnum() for k in range(256)])
+# Without the apostrophe, which some tokenizers join with the word before it.
+_MARK = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'))
 _RARE_SPACE = re.compile(r"[^\S\x20\x09-\x0D]")
 
 
@@ -73,8 +78,9 @@ class TextEncoder:
     """Encodes texts, calling the tokenizer only once for each distinct word.
 
     A byte-level tokenizer never joins a character with white space after it,
-    so a text is encoded correctly piece by piece, each piece beginning with
-    white space. Texts with unusual space characters are encoded whole.
+    nor a letter or digit with a punctuation mark after it, so a text cut at
+    those places is encoded correctly piece by piece. Texts with unusual space
+    characters or the tokenizer's special tokens are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int, max_pieces: int = 2_000_000) -> None:
@@ -82,6 +88,12 @@ class TextEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        special = {k: t.content.encode() for k, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = re.compile(b"|".join(map(re.escape, special.values())) or rb"(?!)")
+        # In the vocabulary every byte is written as one character.
+        self.token_bytes = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, dtype=np.int64)
+        for token, k in self.tokenizer.get_vocab().items():
+            self.token_bytes[k] = len(special.get(k, token))
         self.end_id = end_id
         self.max_pieces = max_pieces
         self._forget()
@@ -94,13 +106,37 @@ class TextEncoder:
         self.size = np.ones(1, dtype=np.int64)
         self.ids = np.full(1, self.end_id, dtype=np.uint32)
 
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and the number per text."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, size.sum()), size
+
+    def _joined_ids(self, words: list[str], together: int = 256) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces that begin with white space and end without, in half the time.
+
+        Many are encoded as one text; the lengths of the tokens tell where each piece ends.
+        """
+        ids, _ = self._ids(["".join(words[k : k + together]) for k in range(0, len(words), together)])
+        ends = np.cumsum([len(w.encode()) for w in words], dtype=np.int64)
+        upto = np.cumsum(self.token_bytes[ids])
+        last = np.searchsorted(upto, ends)
+        if len(upto) and last[-1] < len(upto) and np.array_equal(upto[last], ends):
+            return ids, np.diff(last, prepend=-1)
+        return self._ids(words)
+
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        size = np.array([len(x) for x in found], dtype=np.int64)
-        new = len(self.size) + np.arange(len(found))
+        joins = np.array([p[0] in _WHITE and not p[-1].isspace() for p in pieces])
+        hashes = np.concatenate([hashes[joins], hashes[~joins]])
+        parts = (
+            self._joined_ids([p for p, j in zip(pieces, joins, strict=True) if j]),
+            self._ids([p for p, j in zip(pieces, joins, strict=True) if not j]),
+        )
+        ids, size = (np.concatenate(x) for x in zip(*parts, strict=True))
+        new = len(self.size) + np.arange(len(size))
         self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], dtype=np.uint32)])
+        self.ids = np.concatenate([self.ids, ids])
         known, place = np.concatenate([self.known, hashes]), np.concatenate([self.place, new])
         order = np.argsort(known, kind="stable")
         self.known, self.place = known[order], place[order]
@@ -111,11 +147,15 @@ class TextEncoder:
         space = np.ones(len(data) + 1, dtype=bool)
         space[1:] = _SPACE[data]
         cut = space[1:] & ~space[:-1]
+        cut[1:] |= _MARK[data[1:]] & _LETTER_OR_DIGIT[data[:-1]]
         # 0x1C to 0x1F, and the lead bytes of wider space characters.
         suspects = np.flatnonzero(((data >= 0x1C) & (data <= 0x1F)) | np.isin(data, (0xC2, 0xE1, 0xE2, 0xE3)))
         for k in np.unique(np.searchsorted(offsets, suspects, side="right") - 1).tolist():
             if _RARE_SPACE.search(data[offsets[k] : offsets[k + 1]].tobytes().decode()):
                 cut[offsets[k] : offsets[k + 1]] = False
+        for found in self.special.finditer(data):
+            k = np.searchsorted(offsets, found.start(), side="right") - 1
+            cut[offsets[k] : offsets[k + 1]] = False
         starts = np.union1d(np.flatnonzero(cut), offsets[:-1][np.diff(offsets) > 0]).astype(np.int64)
         ends = np.append(starts[1:], len(data))[: len(starts)]
         hashes = span_hashes(data, starts, ends, lower=False)

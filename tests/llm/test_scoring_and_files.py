@@ -63,6 +63,7 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     odd = ["a  b", "x's \n\n  foo\t\tbar ", "“q” x  y", "<|endoftext|> a", "a 　 b", "\x1c a \x1f b", "\n"]
+    odd += ["it's a_b (c), d's! 'x", "1.5e-3, é.é ä!", "ab<|endoftext|>, cd", " ,a.b ...c\\d", "a, b. " * 300]
     rows = made_up_documents(6)
     rows += [(1000 + k, text, None) for k, text in enumerate(odd)]
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for _, text, _ in rows]
