@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .words import gram_hashes, slices, split_words, within
+from .words import distinct, gram_hashes, slices, split_words, within
 
 LEAK_COLUMNS = ["doc_id", "item_id", "score", "first_word", "n_words"]
 _CELLS = 1 << 21
@@ -184,7 +184,7 @@ def _rare_seeds(source: DataFrame, block: ItemBlock, n: int, share: float) -> It
                 found = gram_hashes(split.hashes, n)
                 at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
                 hit = (grams[at] == found) & within(split.bounds, n, len(found))
-                pairs = np.unique(split.text_of()[: len(found)][hit] * len(grams) + at[hit])
+                pairs = distinct(split.text_of()[: len(found)][hit] * len(grams) + at[hit])
                 total += np.bincount(pairs % len(grams), minlength=len(grams))
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["gram", "docs"])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import gram_hashes, slices, span_hashes, split_words, within
+from .words import distinct, gram_hashes, slices, span_hashes, split_words, within
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -48,7 +48,7 @@ def measure_texts(texts: pa.Array, window: int = 8) -> dict[str, np.ndarray]:
     symbols = np.concatenate([[0], np.cumsum(_SYMBOL[words.data])])
 
     # Lines are cut at line feeds and at the ends of texts; a line counts if it holds a word.
-    cuts = np.union1d(np.flatnonzero(words.data == 10) + 1, words.offsets)
+    cuts = distinct(np.concatenate([np.flatnonzero(words.data == 10) + 1, words.offsets]))
     held = np.diff(np.searchsorted(words.starts, cuts)) > 0
     starts, ends = cuts[:-1][held], cuts[1:][held]
     ends = ends - (words.data[ends - 1] == 10)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .storage import stored, working_folder
-from .words import gram_hashes, mix, slices, split_words
+from .words import distinct, gram_hashes, mix, slices, split_words
 
 _U = np.uint64
 _SKETCH_BITS = 20
@@ -41,7 +41,7 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     grams = gram_hashes(words.hashes, n)
     for lo, hi in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True):
         if hi - lo >= n:
-            yield np.unique(grams[lo : hi - n + 1])
+            yield distinct(grams[lo : hi - n + 1])
         elif hi > lo:
             yield mix(gram_hashes(words.hashes[lo:hi], hi - lo) + _U(hi - lo))
         else:

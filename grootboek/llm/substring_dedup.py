@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from .fm_index import FMIndex
 from .storage import stored
-from .words import Words, gram_hashes, slices, split_words
+from .words import Words, distinct, gram_hashes, slices, split_words
 
 _PHRASE = 8
 
@@ -61,7 +61,7 @@ def _survey(length: int):
                 for k, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True)):
                     sums.append(_checksum(_words_of(words, k)))
                     place, hashes = anchors(words.hashes[a:b], length) if b - a >= length else (np.zeros(0, int),) * 2
-                    found.append(hashes[np.unique(place)].view(np.int64))
+                    found.append(hashes[distinct(place)].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(batch.column(c)[lo:hi] for c in (0, 1)),

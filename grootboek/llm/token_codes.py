@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .words import raw_text, slices, span_hashes
+from .words import distinct, raw_text, slices, span_hashes
 
 _DIRECTORY_BITS = 512
 _WHITE = " \t\n\v\f\r"
@@ -150,25 +150,26 @@ class TextEncoder:
         cut[1:] |= _MARK[data[1:]] & _LETTER_OR_DIGIT[data[:-1]]
         # 0x1C to 0x1F, and the lead bytes of wider space characters.
         suspects = np.flatnonzero(((data >= 0x1C) & (data <= 0x1F)) | np.isin(data, (0xC2, 0xE1, 0xE2, 0xE3)))
-        for k in np.unique(np.searchsorted(offsets, suspects, side="right") - 1).tolist():
+        for k in distinct(np.searchsorted(offsets, suspects, side="right") - 1).tolist():
             if _RARE_SPACE.search(data[offsets[k] : offsets[k + 1]].tobytes().decode()):
                 cut[offsets[k] : offsets[k + 1]] = False
         for found in self.special.finditer(data):
             k = np.searchsorted(offsets, found.start(), side="right") - 1
             cut[offsets[k] : offsets[k + 1]] = False
-        starts = np.union1d(np.flatnonzero(cut), offsets[:-1][np.diff(offsets) > 0]).astype(np.int64)
+        cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))[: len(starts)]
         hashes = span_hashes(data, starts, ends, lower=False)
 
-        distinct, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) + len(distinct) > self.max_pieces:
+        words, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.known) + len(words) > self.max_pieces:
             self._forget()
-        at = np.minimum(np.searchsorted(self.known, distinct), max(len(self.known) - 1, 0))
-        new = np.flatnonzero(self.known[at] != distinct) if len(self.known) else np.arange(len(distinct))
+        at = np.minimum(np.searchsorted(self.known, words), max(len(self.known) - 1, 0))
+        new = np.flatnonzero(self.known[at] != words) if len(self.known) else np.arange(len(words))
         if len(new):
             spans = zip(starts[sample[new]].tolist(), ends[sample[new]].tolist(), strict=True)
-            self._learn(distinct[new], [data[a:b].tobytes().decode() for a, b in spans])
-        pieces = self.place[np.searchsorted(self.known, distinct)][which]
+            self._learn(words[new], [data[a:b].tobytes().decode() for a, b in spans])
+        pieces = self.place[np.searchsorted(self.known, words)][which]
 
         bounds = np.searchsorted(starts, offsets)
         pieces = np.insert(pieces, bounds[1:], 0)

@@ -49,6 +49,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order; sorts, which is many times faster than NumPy's own hash table."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 @dataclass
 class Words:
     """The words of some consecutive texts.
