@@ -9,17 +9,19 @@ instead of once per report, and the full current ledger is never written.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grootboek.operators import categories as C
 from grootboek.operators import ledger as L
 from grootboek.operators import reports as R
 from grootboek.plans.reports import DEFAULT_YEAR
 from grootboek.session import materialise
 from grootboek.sources import store, tables
 
-LONG_COLUMNS = ["report", "ledger_id", "side", "year_month", "group_name", "category", "income_ind", "value"]
+KEYS = ["ledger_id", "side", "year_month", "group_name", "category", "income_ind", "is_total"]
 
 
 @dataclass
@@ -29,24 +31,52 @@ class Dashboard:
     tables: dict[str, DataFrame]
 
     def long(self) -> DataFrame:
-        """All reports as one long table of (report, keys..., value)."""
-        out = None
-        for name, df in self.tables.items():
-            cols = {c: (F.col(c) if c in df.columns else F.lit(None).cast("string")) for c in LONG_COLUMNS[1:-1]}
-            value = _value_column(name, df)
-            part = df.select(F.lit(name).alias("report"), *[cols[c].alias(c) for c in cols], value.alias("value"))
-            out = part if out is None else out.unionByName(part)
-        return out
-
-
-def _value_column(name: str, df: DataFrame):
-    for c in ("total", "actual", "amount", "debit", "delta"):
-        if c in df.columns:
-            return F.col(c).cast("decimal(38,2)")
-    return F.lit(None).cast("decimal(38,2)")
+        """All reports as one table with a row per report, key and measure.
+
+        ``value`` holds amounts and counts, ``fraction`` shares and ratios, and
+        ``label`` text and flags. A report of keys alone has a null measure.
+        """
+        return reduce(DataFrame.unionByName, [_measures(name, df) for name, df in self.tables.items()])
+
+
+def _measures(report: str, df: DataFrame) -> DataFrame:
+    """One report's rows, each as many times as it has measures."""
+    measures = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            (F.col(name) if kind.startswith(("decimal", "int", "bigint")) else F.lit(None)).cast("decimal(38,2)").alias("value"),
+            (F.col(name) if kind == "double" else F.lit(None)).cast("double").alias("fraction"),
+            (F.col(name) if kind in ("string", "boolean") else F.lit(None)).cast("string").alias("label"),
+        )
+        for name, kind in df.dtypes
+        if name not in KEYS
+    ]
+    none = F.lit(None).cast("struct<measure:string,value:decimal(38,2),fraction:double,label:string>")
+    keys = [
+        (F.col(c) if c in df.columns else F.lit(None)).cast("boolean" if c == "is_total" else "string").alias(c) for c in KEYS
+    ]
+    rows = df.select(F.lit(report).alias("report"), *keys, F.explode(F.array(*measures or [none])).alias("_m"))
+    return rows.select("report", *KEYS, "_m.*")
+
+
+def _category_months(facts: DataFrame, budget: DataFrame) -> DataFrame:
+    """Category by month table of every group, on actuals and on the budget."""
+    keys = ["ledger_id", "side", "group_name"]
+    actual = facts.select(
+        "ledger_id", F.lit("actual").alias("side"), "group_name", "category", F.col("txn_date").alias("_day"),
+        F.col("net_amount").alias("_amount"),
+    )
+    planned = budget.select(
+        "ledger_id", F.lit("budget").alias("side"), "group_name", "category", F.col("month_start").alias("_day"),
+        F.col("budget").alias("_amount"),
+    )
+    rows = actual.unionByName(planned).filter(F.col("group_name").isNotNull())
+    return R.month_pivot(rows, "_amount", "_day", keys, round_values=True)
 
 
-def build_dashboard(log: DataFrame, budget_lines: DataFrame, year: int = DEFAULT_YEAR) -> Dashboard:
+def build_dashboard(
+    log: DataFrame, budget_lines: DataFrame, periods: DataFrame, year: int = DEFAULT_YEAR
+) -> Dashboard:
     """Every report of the dashboard for ``year`` from one materialised daily
     aggregate of the year's current rows (counted or not).
 
@@ -74,6 +104,7 @@ def build_dashboard(log: DataFrame, budget_lines: DataFrame, year: int = DEFAULT
     ytd_actual = spending.filter(F.col("counted")).join(cutoff, "ledger_id").filter(
         F.col("txn_date") < F.col("cutoff")
     )
+    invalid = C.invalid_categories(daily, periods).groupBy("ledger_id", "category")
     ytd_budget = R.cut_budget(budget.filter(R.not_income()), cutoff)
     return Dashboard(
         tables={
@@ -83,17 +114,29 @@ def build_dashboard(log: DataFrame, budget_lines: DataFrame, year: int = DEFAULT
             "group_variance": R.group_variance(facts, cut),
             "expense_share": R.expense_share(facts),
             "budget_vs_actual_ytd": R.budget_against_actual(ytd_actual, ytd_budget, ledgers),
+            "budget_vs_actual_total": R.budget_against_actual(
+                facts.filter(R.not_income()), budget.filter(R.not_income()), ledgers
+            ),
+            "gross_category_totals": R.gross_category_totals(facts, budget),
+            "category_months": _category_months(facts, cut),
             "available_groups": R.available_groups(facts),
+            "invalid_categories": invalid.agg(F.sum("n_rows").alias("n_rows")),
         }
     )
 
 
+def _stored_dashboard(spark: SparkSession, folder: str, year: int) -> Dashboard:
+    return build_dashboard(
+        tables.ledger_log(spark, folder), tables.budget_lines(spark, folder), tables.category_periods(spark, folder), year
+    )
+
+
 def refresh_dashboard(spark: SparkSession, folder: str, out_root: str, year: int = DEFAULT_YEAR) -> dict[str, str]:
     """Write every dashboard table as a new snapshot under ``out_root``."""
-    dash = build_dashboard(tables.ledger_log(spark, folder), tables.budget_lines(spark, folder), year)
+    dash = _stored_dashboard(spark, folder, year)
     return {name: store.write_snapshot(df, f"{out_root.rstrip('/')}/{name}") for name, df in dash.tables.items()}
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The whole dashboard for ``year`` as one long table."""
-    return build_dashboard(tables.ledger_log(spark, folder), tables.budget_lines(spark, folder), year).long()
+    return _stored_dashboard(spark, folder, year).long()
