@@ -74,15 +74,24 @@ def duplicate_payments_across_ids(current: DataFrame) -> DataFrame:
     )
 
 
-def ledger_page(current: DataFrame, page: int = 0, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One page of each ledger's rows, newest first, then by id and line.
+def ledger_page(
+    current: DataFrame,
+    page: int = 0,
+    page_size: int = PAGE_SIZE,
+    sort_by: str = "txn_date",
+    descending: bool = True,
+) -> DataFrame:
+    """One page of each ledger's rows in the order of a chosen column (newest
+    first by default), then by id and line; rows without a value come last.
 
     Only ``page_size * (page + 1)`` rows per ledger can reach the final
     window: Catalyst inserts a per-partition group limit before the shuffle,
     so a ledger with millions of rows never lands whole in one task.
     """
     w = Window.partitionBy("ledger_id").orderBy(
-        F.col("txn_date").desc(), F.col("trans_id").asc(), F.col("line_no").asc()
+        F.col(sort_by).desc_nulls_last() if descending else F.col(sort_by).asc_nulls_last(),
+        F.col("trans_id").asc(),
+        F.col("line_no").asc(),
     )
     first = page * page_size + 1
     last = first + page_size - 1

@@ -43,8 +43,10 @@ def duplicate_payments_across_ids(spark: SparkSession, folder: str) -> DataFrame
     return L.duplicate_payments_across_ids(current(spark, folder))
 
 
-def ledger_page(spark: SparkSession, folder: str, page: int = 0) -> DataFrame:
-    return L.ledger_page(current(spark, folder), page)
+def ledger_page(
+    spark: SparkSession, folder: str, page: int = 0, sort_by: str = "txn_date", descending: bool = True
+) -> DataFrame:
+    return L.ledger_page(current(spark, folder), page, sort_by=sort_by, descending=descending)
 
 
 def search_ledger(
