@@ -8,6 +8,10 @@ array with a longest common prefix of at least that many lines. The doubling
 stops at the length from which runs count, as longer prefixes do not change what
 is deleted: overlapping intervals join up to the maximal repeated runs.
 
+Shorter runs are left alone, as headings and other short lines recur by chance.
+A single line counts all the same when it has enough words, or when it is all
+that its document says; the ranks by the first line tell where it stands.
+
 Suffixes that are unique already leave the work, so later rounds only handle
 text that repeats.
 """
@@ -18,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
+from .words import WORD_PATTERN
 
 _BUCKETS = 4096
 
@@ -46,30 +51,47 @@ def _repeated_ranks(names: DataFrame, bucket: Column) -> DataFrame:
 def _refined(suffixes: DataFrame, bucket: Column) -> DataFrame:
     ranks = _repeated_ranks(suffixes.where(F.col("rank").isNotNull() & F.col("next").isNotNull()), bucket)
     return stored(
-        suffixes.join(ranks, ["rank", "next"], "left").select("key", "doc_id", "place", "line", F.col("new_rank").alias("rank")),
+        suffixes.join(ranks, ["rank", "next"], "left").select("key", "doc_id", "place", "counts", F.col("new_rank").alias("rank")),
         "line-ranks",
     )
 
 
-def repeated_lines(df: DataFrame, min_lines: int) -> DataFrame:
+def _later_copies(suffixes: DataFrame, length: int) -> DataFrame:
+    """Where runs of ``length`` lines start that also stand earlier, by document id and line."""
+    runs = suffixes.where(F.col("rank").isNotNull())
+    first = runs.groupBy("rank").agg(F.min(F.struct("doc_id", "key", "place")).alias("first"))
+    copies = runs.join(first, "rank").where(F.struct("doc_id", "key", "place") != F.col("first"))
+    return copies.select("key", "counts", F.struct("place", F.lit(length).alias("length")).alias("run"))
+
+
+def repeated_lines(df: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """Rows ``key, n_lines, removed`` for the documents ``(key, doc_id, text)``.
 
-    ``removed`` lists the numbers of the lines in runs of ``min_lines`` that
-    start earlier too, by document id and line.
+    ``removed`` lists the numbers of the lines in runs that start earlier too,
+    by document id and line. Runs have ``min_lines`` lines, or are one line that
+    has ``min_words`` words or is its document's only one.
     """
+    long = rf"(?:{WORD_PATTERN}[\x20\x09-\x0D]+){{{max(min_words, 1) - 1}}}{WORD_PATTERN}"
     lines = F.transform(
         F.split("text", "\n"),
-        lambda line, at: F.struct(at.alias("line"), F.xxhash64(line).alias("next"), line.rlike(r"[^\x20\x09-\x0D]").alias("full")),
+        lambda line, at: F.struct(
+            at.alias("line"),
+            F.xxhash64(line).alias("next"),
+            line.rlike(WORD_PATTERN).alias("full"),
+            line.rlike(long).alias("long"),
+        ),
     )
     documents = stored(
         df.select("key", "doc_id", F.filter(lines, lambda x: x["full"]).alias("lines")).dropDuplicates(["key"]),
         "line-numbers",
     )
-    suffixes = documents.select("key", "doc_id", F.posexplode("lines").alias("place", "at")).select(
-        "key", "doc_id", "place", "at.line", F.lit(0).cast("long").alias("rank"), "at.next"
+    alone = F.size("lines") == 1
+    suffixes = documents.select("key", "doc_id", alone.alias("alone"), F.posexplode("lines").alias("place", "at")).select(
+        "key", "doc_id", "place", (F.col("alone") | F.col("at.long")).alias("counts"), F.lit(0).cast("long").alias("rank"), "at.next"
     )
     # Top bits first, as signed numbers, so that buckets rise with the hash.
     suffixes = _refined(suffixes, F.shiftright("next", 52))
+    single = _later_copies(suffixes, 1).where("counts")
     total = suffixes.count()
     length = 1
     while length < min_lines:
@@ -78,12 +100,10 @@ def repeated_lines(df: DataFrame, min_lines: int) -> DataFrame:
         later = F.lead("rank", step).over(Window.partitionBy("key").orderBy("place"))
         suffixes = _refined(suffixes.withColumn("next", later), F.floor(F.col("next") * _BUCKETS / max(total, 1)))
         length += step
-    runs = suffixes.where(F.col("rank").isNotNull())
-    first = runs.groupBy("rank").agg(F.min(F.struct("doc_id", "key", "place")).alias("first"))
-    copies = runs.join(first, "rank").where(F.struct("doc_id", "key", "place") != F.col("first"))
-    covered = copies.groupBy("key").agg(F.collect_set("place").alias("starts"))
+    copies = _later_copies(suffixes, min_lines).unionByName(single)
+    covered = copies.groupBy("key").agg(F.collect_set("run").alias("runs"))
     places = F.array_distinct(
-        F.flatten(F.transform("starts", lambda at: F.sequence(at, at + min_lines - 1)))
+        F.flatten(F.transform("runs", lambda run: F.sequence(run["place"], run["place"] + run["length"] - 1)))
     )
     return documents.join(covered, "key", "left").select(
         "key",
@@ -92,11 +112,14 @@ def repeated_lines(df: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def delete_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text", min_lines: int = 2) -> DataFrame:
+def delete_repeated_lines(
+    df: DataFrame, doc_id: str = "doc_id", text: str = "text", min_lines: int = 2, min_words: int = 3
+) -> DataFrame:
     """``df`` with later copies of line runs deleted from ``text``, and ``n_lines`` and ``n_removed``.
 
     A run of ``min_lines`` or more lines is deleted where the same lines stand
-    earlier: in a document with a smaller id, or further up in the same one.
+    earlier: in a document with a smaller id, or further up in the same one. So
+    is a single line of ``min_words`` or more words, and the only line of a document.
     Lines are cut at line feeds and must be equal in every character. Lines
     without a word are no part of runs and stay; ``n_lines`` leaves them out.
 
@@ -108,7 +131,7 @@ def delete_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     kept = [c for c in df.columns if c.lower() not in ("n_lines", "n_removed")]
     key = F.xxhash64(doc_id, F.coalesce(text, F.lit("")))
     source = df.select(key.alias("key"), F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    found = stored(repeated_lines(source, min_lines), "repeated-lines").select(
+    found = stored(repeated_lines(source, min_lines, min_words), "repeated-lines").select(
         F.col("key").alias("_key"), F.struct("n_lines", "removed").alias("_found")
     )
     lines = F.filter(F.split(F.col(text), "\n"), lambda line, at: ~F.array_contains("_found.removed", at))

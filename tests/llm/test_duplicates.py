@@ -93,10 +93,10 @@ def test_removed_passages_equal_brute_force(spark, length, common):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("run", [1, 2, 3])
-def test_deleted_lines_equal_brute_force(spark, run):
+@pytest.mark.parametrize(("run", "long"), [(1, 3), (2, 3), (3, 12), (2, 10**6)])
+def test_deleted_lines_equal_brute_force(spark, run, long):
     rows = made_up_documents(4)
-    seen, expected = set(), set()
+    seen, single, expected = set(), set(), set()
     for key, text, _ in rows:
         lines = (text or "").split("\n")
         full = [k for k, line in enumerate(lines) if words(line)]
@@ -105,9 +105,20 @@ def test_deleted_lines_equal_brute_force(spark, run):
             part = tuple(lines[at] for at in full[k : k + run])
             gone.update(full[k : k + run] if part in seen else [])
             seen.add(part)
+        for k in full:
+            counts = len(words(lines[k])) >= long or len(full) == 1
+            gone.update([k] if counts and lines[k] in single else [])
+            single.add(lines[k])
         left = "\n".join(line for k, line in enumerate(lines) if k not in gone)
         expected.add((key, None if text is None else left, len(full), len(gone)))
     docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("source", "N_lines").withColumn("removed", F.lit(1))
-    found = delete_repeated_lines(docs, min_lines=run)
+    found = delete_repeated_lines(docs, min_lines=run, min_words=long)
     assert found.columns == ["doc_id", "text", "removed", "n_lines", "n_removed"]
     assert {tuple(r) for r in found.drop("removed").collect()} == expected
+
+
+def test_a_repeated_single_line_is_deleted_when_long_or_alone(spark):
+    rows = [(1, "All rights reserved.\nfirst\nNotes"), (2, "second\nAll rights reserved."), (3, "Notes\nthird"), (4, "first")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in delete_repeated_lines(docs).collect()}
+    assert found == {1: rows[0][1], 2: "second", 3: "Notes\nthird", 4: ""}
