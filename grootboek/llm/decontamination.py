@@ -1,8 +1,9 @@
 """Finding benchmark items inside training documents, edited copies included.
 
-Rare word n-grams of the items serve as seeds. Wherever a document holds one,
+The word n-grams of the items serve as seeds. Wherever a document holds one,
 the passage around it is aligned with the item by the Smith-Waterman method,
-whose score falls only a little for each changed, added or dropped word.
+whose score falls only a little for each changed, added or dropped word. Common
+n-grams are seeds too: edits can leave any single one as all that is intact.
 
 Benchmarks are searched for in blocks of items. What is sent to the tasks is
 one block, however many items there are, and every block meets all documents.
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .words import distinct, gram_hashes, slices, split_words, within
+from .words import gram_hashes, slices, split_words, within
 
 LEAK_COLUMNS = ["doc_id", "item_id", "score", "first_word", "n_words"]
 _CELLS = 1 << 21
@@ -46,12 +47,6 @@ class ItemBlock:
         place = at - split.bounds[item]
         return cls(np.array(ids, dtype=np.int64), split.hashes, split.bounds, grams[at], item, place)
 
-    def only(self, seeds: np.ndarray) -> ItemBlock:
-        """The same items with only the seeds at the given positions."""
-        return ItemBlock(
-            self.ids, self.words, self.bounds, self.seeds[seeds], self.seed_item[seeds], self.seed_place[seeds]
-        )
-
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Smith-Waterman scores of pairs of word sequences, and where in the passage each alignment ends.
@@ -143,7 +138,6 @@ def find_leaks(
     item_id: str = "item_id",
     item_text: str = "text",
     n: int = 3,
-    seed_share: float = 0.75,
     min_score: float = 0.5,
     block_items: int = 20_000,
 ) -> DataFrame:
@@ -151,8 +145,8 @@ def find_leaks(
 
     ``score`` is the alignment score as a share of the item's words: 1 for a
     verbatim copy, and 2 less per item for each share of words that changed.
-    Of each item, the ``seed_share`` rarest n-grams among the documents are
-    seeds. A to Z match in either case.
+    A copy is found if at least ``n`` consecutive words of it are unchanged. A to
+    Z match in either case.
 
     Null and empty texts match nothing, and neither do items of fewer than
     ``n`` words. Equal items are reported each. Repeated documents give
@@ -167,38 +161,11 @@ def find_leaks(
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).orderBy("id", "text").collect()
         block = ItemBlock.of([r["id"] for r in rows], [r["text"] for r in rows], n)
         if len(block.seeds):
-            found = source.mapInArrow(_aligner(_rare_seeds(source, block, n, seed_share), n, min_score), schema)
+            found = source.mapInArrow(_aligner(block, n, min_score), schema)
             out = found if blocks == 1 else out.unionByName(found)
     return out
 
 
-def _rare_seeds(source: DataFrame, block: ItemBlock, n: int, share: float) -> ItemBlock:
-    """Keep the seeds of each item that the fewest documents hold."""
-    grams = np.unique(block.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(grams), dtype=np.int64)
-        for batch in batches:
-            for lo, hi in slices(batch.column(1)):
-                split = split_words(batch.column(1)[lo:hi])
-                found = gram_hashes(split.hashes, n)
-                at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-                hit = (grams[at] == found) & within(split.bounds, n, len(found))
-                pairs = distinct(split.text_of()[: len(found)][hit] * len(grams) + at[hit])
-                total += np.bincount(pairs % len(grams), minlength=len(grams))
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["gram", "docs"])
-
-    counted = source.mapInArrow(count, "gram bigint, docs bigint").groupBy("gram").agg(F.sum("docs").alias("docs"))
-    docs = np.zeros(len(grams), dtype=np.int64)
-    for row in counted.collect():
-        docs[row["gram"]] = row["docs"]
-    order = np.lexsort((block.seeds, docs[np.searchsorted(grams, block.seeds)], block.seed_item))
-    sizes = np.bincount(block.seed_item, minlength=len(block.ids))
-    rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return block.only(np.sort(order[rank < np.ceil(np.repeat(sizes, sizes) * share)]))
-
-
 def _aligner(block: ItemBlock, n: int, min_score: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

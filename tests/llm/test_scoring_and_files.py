@@ -119,6 +119,20 @@ def test_edited_benchmark_copies_are_found_and_other_documents_left_alone(spark)
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("first", range(4))
+def test_a_copy_with_every_fourth_word_changed_is_found(spark, first):
+    for size in (16, 31, 59):
+        item = [f"w{k}" for k in range(size)]
+        # Made up for the test: a copy in which no original n-gram but every fourth is left.
+        edited = [f"new{k}" if k % 4 == first else word for k, word in enumerate(item)]
+        changed = range(first, size, 4)
+        # Words changed at either end are lost, but lie outside the alignment and cost no more.
+        expected = (size - len(changed) - sum(0 < k < size - 1 for k in changed)) / size
+        docs = spark.createDataFrame([(1, "before " + " ".join(edited) + " after", "s")], SCHEMA)
+        found = find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+        assert [r["score"] for r in found] == [expected] * (expected >= 0.5)
+
+
 def test_rules_decide_urls_and_the_model_the_rest(spark):
     rules = (UrlRule("allow", "com/"), UrlRule("block", "spam.com/"), UrlRule("allow", "ok.spam.com/en/"))
     urls = [f"http://casino{k}.spam.com/win{k}" for k in range(30)] + [f"https://news{k}.com/story/{k}" for k in range(30)]
