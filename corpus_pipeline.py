@@ -7,7 +7,7 @@ written as Parquet and read back, so a stage never repeats its predecessors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grootboek.llm.decontamination import drop_leaking
@@ -44,8 +44,11 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sharding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Shuffle the documents into shards of equal size."""
-    return shuffle_into_shards(docs, "doc_id", SHARDS)
+    """Shuffle the documents into shards of equal size; copies of a document are dealt out one by one."""
+    # With the text, rows without an id are told apart as well.
+    same = [F.col("doc_id"), F.xxhash64("text")]
+    numbered = docs.withColumn("_copy", F.row_number().over(Window.partitionBy(*same).orderBy("doc_id")))
+    return shuffle_into_shards(numbered, F.struct(*same, "_copy"), SHARDS).drop("_copy")
 
 
 STAGES = [

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import sharding
 from grootboek.llm.mixing import mix_sources, source_targets
 from grootboek.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
 from tests.llm.texts import SCHEMA, made_up_documents
@@ -46,6 +47,21 @@ def test_shards_differ_by_one_row_and_slots_have_no_gaps(spark):
     assert shuffle_into_shards(docs.limit(0), "doc_id", 7).count() == 0
 
 
+def test_copies_of_a_document_are_dealt_out_one_by_one(spark):
+    rows = [(k, f"text {k}", "s") for k in range(400) for _ in range(3)] + [(None, f"text {k}", "s") for k in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = sharding(spark, docs, "")
+    assert found.columns == ["doc_id", "text", "source", "shard", "slot"]
+    shards, unnamed = defaultdict(list), defaultdict(int)
+    for r in found.collect():
+        shards[r["doc_id"]].append(r["shard"])
+    for shard in shards.pop(None):
+        unnamed[shard] += 1
+    # Three copies fall into one of 24 shards with a chance of 1 in 576.
+    assert sum(len(set(own)) == 1 for own in shards.values()) < 10
+    assert len(unnamed) == 24 and max(unnamed.values()) < 40
+
+
 def _targets(sizes, weights, repeats):
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[k % len(weights)] for k, s in enumerate(names)}
