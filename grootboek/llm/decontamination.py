@@ -189,6 +189,8 @@ def _aligner(block: ItemBlock, n: int, min_score: float):
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents in which ``find_leaks`` finds an item; rows with a null id are kept."""
-    leaks = stored(find_leaks(docs, benchmark, **options).select("doc_id").distinct(), "leaking-documents")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows in whose text ``find_leaks`` finds an item, whatever else has their id."""
+    rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = find_leaks(rows, benchmark, doc_id="_key", **options)
+    leaks = stored(found.select(F.col("doc_id").alias("_key")).distinct(), "leaking-documents")
+    return rows.join(leaks, "_key", "left_anti").select(*docs.columns)

@@ -330,7 +330,22 @@ def link_near_duplicates(
 
 
 def keep_one_of_each(df: DataFrame, **options) -> DataFrame:
-    """Of each group of near duplicates, keep the rows with the smallest id; columns stay as they are."""
-    members = link_near_duplicates(df, **options)
-    dropped = members.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return df.join(dropped, "doc_id", "left_anti").select(*df.columns)
+    """Of each group of near duplicates, keep one row with the smallest id; columns stay as they are.
+
+    Rows are told apart by id and text, so other texts under the same id stay.
+    """
+    rows = df.withColumn("_key", F.xxhash64("doc_id", "text"))
+    members = stored(link_near_duplicates(rows, doc_id="_key", **options), "group-members")
+    members = members.groupBy(F.col("doc_id").alias("_key"), "component_id").agg(F.count(F.lit(1)).alias("rows"))
+    members = members.join(rows.select("_key", "doc_id").distinct(), "_key")
+    # A group of one row has nothing to drop, and most groups are such.
+    groups = members.groupBy("component_id").agg(
+        F.sum("rows").alias("all"), F.min(F.struct("doc_id", "_key")).alias("first")
+    )
+    shared = groups.where(F.col("all") > 1)
+    dealt = members.join(shared, "component_id").select(
+        "_key", (F.col("_key") == F.col("first._key")).alias("_first"), (F.col("rows") > 1).alias("_repeated")
+    )
+    dealt = stored(dealt.where(~F.col("_first") | F.col("_repeated")), "dropped-members")
+    repeated = rows.join(dealt.where("_first").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return rows.join(dealt.select("_key"), "_key", "left_anti").unionByName(repeated).select(*df.columns)

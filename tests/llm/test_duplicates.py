@@ -53,6 +53,13 @@ def test_one_document_of_each_group_stays(spark):
     assert keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    a, b = " ".join(f"a{k}" for k in range(30)), " ".join(f"b{k}" for k in range(30))
+    rows = [(1, a, "s"), (1, a, "s"), (2, a, "s"), (2, b, "s"), (3, None, "s"), (4, None, "s"), (None, b + " end", "s")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [(0, b + " end"), (1, a), (3, ""), (4, "")]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(7, 7), (300, 300)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -116,6 +116,8 @@ def test_edited_benchmark_copies_are_found_and_other_documents_left_alone(spark)
         assert (found[500]["score"], found[500]["first_word"]) == (1.0, 2)
         assert 0.5 < found[501]["score"] < 1
     assert drop_leaking(docs, benchmark).count() == docs.count() - 2
+    shared = spark.createDataFrame([(500, "another text under the same id", "s")], SCHEMA)
+    assert drop_leaking(docs.union(shared), benchmark).where("doc_id = 500").count() == 1
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
