@@ -19,28 +19,42 @@ from grootboek.llm.sharding import shuffle_into_shards
 from grootboek.llm.storage import stored
 
 
+READ = ("doc_id", "text", "source")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The columns that the stages read, and all others in one struct, where no operator's own columns replace them."""
+    others = [c for c in docs.columns if c.lower() not in READ]
+    return docs.select(*READ, *([F.struct(*others).alias("_others")] if others else []))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, for rows made from ``packed(docs)``."""
+    return rows.select(*[F.col(c) if c.lower() in READ else F.col("_others")[c].alias(c) for c in docs.columns])
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break the rules or come from a source where most do."""
-    measured = with_measures(docs).withColumn("base_failed", breaks_rules()).drop(*MEASURES)
+    measured = with_measures(packed(docs)).withColumn("base_failed", breaks_rules()).drop(*MEASURES)
     judged = judge_by_host(stored(measured, "quality-measures"), "source", "base_failed")
-    return judged.where("kept").select(*docs.columns)
+    return unpacked(judged.where("kept"), docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return keep_one_of_each(docs)
+    return unpacked(keep_one_of_each(packed(docs)), docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return drop_leaking(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return unpacked(drop_leaking(packed(docs), spark.read.parquet(f"{folder}/benchmark.parquet")), docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source to its target weight; documents of small sources are repeated."""
-    mixed = mix_sources(docs, "source", "doc_id", word_count("text"), SOURCE_WEIGHTS)
+    mixed = mix_sources(packed(docs), "source", "doc_id", word_count("text"), SOURCE_WEIGHTS)
     repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return mixed.select(*docs.columns, repeated.alias("_copy")).drop("_copy")
+    return unpacked(mixed.withColumn("_copy", repeated), docs)
 
 
 def sharding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

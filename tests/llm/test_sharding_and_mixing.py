@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import sharding
+from corpus_pipeline import decontamination, near_duplicates, quality_rules, sharding, source_mix
 from grootboek.llm.mixing import mix_sources, source_targets
 from grootboek.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
 from tests.llm.texts import SCHEMA, made_up_documents
@@ -62,6 +62,17 @@ def test_copies_of_a_document_are_dealt_out_one_by_one(spark):
     assert len(unnamed) == 24 and max(unnamed.values()) < 40
 
 
+def test_columns_named_like_an_operators_own_keep_their_values(spark, scratch_dir):
+    names = ["n_words", "Kept", "size", "target", "copies", "_key", "_copy"]
+    docs = spark.createDataFrame([(k, " ".join(f"w{k}x{j}" for j in range(30)), "s") for k in range(20)], SCHEMA)
+    docs = docs.select(*[F.concat(F.lit(name), "doc_id").alias(name) for name in names], "*")
+    spark.createDataFrame([(1, "none of these words")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for stage in (quality_rules, near_duplicates, decontamination, source_mix):
+        found = stage(spark, docs, scratch_dir)
+        assert found.columns == docs.columns
+        assert sorted(found.collect()) == sorted(docs.collect())
+
+
 def _targets(sizes, weights, repeats):
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[k % len(weights)] for k, s in enumerate(names)}
