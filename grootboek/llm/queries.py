@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from .decontamination import find_leaks
 from .host_quality import breaks_rules, judge_by_host, with_measures
 from .jaccard_join import link_near_duplicates
+from .lexical_search import rank_documents
+from .license_scan import scan_licenses
 from .line_dedup import delete_repeated_lines
 from .mixing import mix_sources
 from .sharding import shuffle_into_shards
@@ -33,6 +35,7 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 24
+LICENSE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 TOKENIZER = "byte_bpe_50k.json"
 
 
@@ -121,3 +124,13 @@ def delete_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's lines, how many were deleted as copies, and a checksum of the text that is left."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return delete_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by the terms they share."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document states, by plain phrases and by signature rules."""
+    return scan_licenses(_table(spark, folder, "documents").select("doc_id", "text"), LICENSE_PHRASES).drop("text")
