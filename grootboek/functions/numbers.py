@@ -21,15 +21,6 @@ def parse_decimal_point(text: Column | str) -> Column:
     return F.when(ok, F.bround(t.try_cast("decimal(38,10)"), 2).try_cast(MONEY))
 
 
-def parse_decimal_comma(text: Column | str) -> Column:
-    """Signed text with a decimal comma and no other separator (``+12,50``,
-    ``-4,20``) as a decimal(18,2); null when it is anything else."""
-    t = _col(text)
-    ok = t.rlike(r"^[+-]?[0-9]+(,[0-9]+)?$")
-    value = F.regexp_replace(F.regexp_replace(t, r"^\+", ""), ",", ".")
-    return F.when(ok, F.bround(value.try_cast("decimal(38,10)"), 2).try_cast(MONEY))
-
-
 def parse_printed_amount(text: Column | str) -> Column:
     """Printed statement amount (``1.234,56``): '.' groups thousands, ',' is the
     decimal point. Null when the result is not a number."""

@@ -45,13 +45,15 @@ def save_edits(edits: DataFrame, periods: DataFrame, year: int, ts, batch_id: st
     reproduces the same ids. The group comes from the ledger's categories
     active in ``year``: one row per matching group, or a null group.
     """
-    same = Window.partitionBy("ledger_id", "trans_id", *EDIT_VALUES).orderBy(F.lit(1))
+    blank_id = F.col("trans_id").isNull() | (F.trim("trans_id") == "")
+    # Rows without an id are numbered together, whether it is null or blank.
+    own_id = F.when(~blank_id, F.col("trans_id"))
+    same = Window.partitionBy("ledger_id", own_id, *EDIT_VALUES).orderBy(F.lit(1))
     with_date = edits.withColumn("txn_date", parse_edit_date()).withColumn("_occ", F.row_number().over(same))
     rejects = with_date.filter(F.col("txn_date").isNull()).select(
         *edits.columns, F.lit("bad date").alias("reason")
     )
     ok = with_date.filter(F.col("txn_date").isNotNull())
-    blank_id = F.col("trans_id").isNull() | (F.trim("trans_id") == "")
     new_id = transaction_id(
         F.col("ledger_id"), F.lit("edit"), F.lit(batch_id), *[F.col(c) for c in EDIT_VALUES], F.col("_occ")
     )

@@ -1,4 +1,8 @@
-"""Budget jobs: scanning, listing, retracting, importing and replacing files."""
+"""Budget jobs: scanning, listing, retracting, importing and replacing files.
+
+The commits take ``based_on``, the commit that the stored budget was read from,
+and fail if another writer has changed the budget since.
+"""
 
 from __future__ import annotations
 
@@ -38,25 +42,29 @@ def replace_budget_file(spark: SparkSession, folder: str) -> DataFrame:
     return B.replace_budget_files(tables.budget_uploads(spark, folder), tables.budget_lines(spark, folder)).accepted
 
 
-def commit_budget_import(result: B.BudgetImport, stored: DataFrame, table_root: str, rejects_path: str) -> str:
+def commit_budget_import(
+    result: B.BudgetImport, stored: DataFrame, table_root: str, rejects_path: str, based_on: int | None = None
+) -> int:
     """Write the stored budget plus the accepted rows as one new snapshot, and
     one rejection per rejected file. A rejected file adds nothing."""
     store.write_side_output(result.rejections, rejects_path)
     table = stored.select(*BUDGET.fieldNames()).unionByName(result.accepted)
-    return store.write_snapshot(table, table_root)
+    return store.write_snapshot(table, table_root, based_on)
 
 
-def commit_budget_replacement(result: B.BudgetImport, table_root: str, rejects_path: str) -> str:
+def commit_budget_replacement(
+    result: B.BudgetImport, table_root: str, rejects_path: str, based_on: int | None = None
+) -> int:
     """Write the table that a replacement leaves as one new snapshot, and one
     rejection per rejected file."""
     store.write_side_output(result.rejections, rejects_path)
-    return commit_budget_snapshot(result.accepted, table_root)
+    return commit_budget_snapshot(result.accepted, table_root, based_on)
 
 
-def commit_budget_snapshot(table: DataFrame, table_root: str) -> str:
+def commit_budget_snapshot(table: DataFrame, table_root: str, based_on: int | None = None) -> int:
     """Write a whole budget table, such as one after a retraction, as one new
     snapshot, so a reader sees all of the change or nothing."""
-    return store.write_snapshot(table.select(*BUDGET.fieldNames()), table_root)
+    return store.write_snapshot(table.select(*BUDGET.fieldNames()), table_root, based_on)
 
 
 READ_BUDGET_SQL = f"SELECT * FROM budget_lines WHERE starts_with(year_month, '{DEFAULT_BUDGET_YEAR}')"
@@ -66,7 +74,7 @@ SELECT ledger_id, source_file, count(*) AS n_rows FROM budget_lines GROUP BY ALL
 
 RETRACT_BUDGET_FILES_SQL = f"SELECT * FROM budget_lines WHERE source_file <> '{DEFAULT_RETRACTED_FILE}'"
 
-_UPLOAD_CHECK_CTE = """
+IMPORT_BUDGET_FILE_SQL = """WITH
 up AS (
     SELECT *, CASE WHEN regexp_full_match(trim(budget), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
                    THEN CAST(round_even(CAST(trim(budget) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END AS b
@@ -81,7 +89,7 @@ bad AS (
     UNION
     SELECT u.ledger_id, u.source_file FROM up u JOIN budget_lines s
       ON u.ledger_id = s.ledger_id AND u.group_name = s.group_name AND u.category = s.category
-     AND u.year_month = s.year_month AND {other_file}
+     AND u.year_month = s.year_month
 ),
 fine AS (SELECT * FROM up ANTI JOIN bad USING (ledger_id, source_file)),
 shared AS (
@@ -91,12 +99,5 @@ clashing AS (SELECT * FROM fine SEMI JOIN shared USING (ledger_id, group_name, c
 accepted AS (
     SELECT ledger_id, group_name, category, year_month, b AS budget, source_file
     FROM fine ANTI JOIN clashing USING (ledger_id, source_file)
-)"""
-
-IMPORT_BUDGET_FILE_SQL = "WITH " + _UPLOAD_CHECK_CTE.format(other_file="true") + """
-SELECT * FROM accepted"""
-
-REPLACE_BUDGET_FILE_SQL = "WITH " + _UPLOAD_CHECK_CTE.format(other_file="s.source_file <> u.source_file") + """
-SELECT * FROM budget_lines ANTI JOIN accepted USING (ledger_id, source_file)
-UNION ALL
+)
 SELECT * FROM accepted"""

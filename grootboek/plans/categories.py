@@ -92,15 +92,26 @@ def edit_categories(spark: SparkSession, folder: str, edits: DataFrame | None =
     return C.edit_categories(periods, edits).table
 
 
-def commit_period_change(change: C.PeriodChange, table_root: str, rejects_path: str) -> str | None:
+def commit_period_change(
+    change: C.PeriodChange, table_root: str, rejects_path: str, based_on: int | None = None
+) -> int | None:
     """Write an accepted change as a new snapshot of the periods, or the
-    rejected keys with their reasons; a rejected change writes no snapshot."""
+    rejected keys with their reasons; a rejected change writes no snapshot.
+    ``based_on`` is the commit that the changed periods were read from."""
     if change.accepted:
-        return store.write_snapshot(change.table.select(*CATEGORY_PERIODS.fieldNames()), table_root)
+        return store.write_snapshot(change.table.select(*CATEGORY_PERIODS.fieldNames()), table_root, based_on)
     store.write_side_output(change.rejections, rejects_path)
     return None
 
 
+def commit_removal(spark: SparkSession, table_root: str, keys: DataFrame) -> int:
+    """Remove the given keys from the stored periods, in one commit; fails if
+    another writer changes the periods meanwhile."""
+    number = store.last_commit(spark, table_root)
+    periods = store.read_snapshot(spark, table_root, CATEGORY_PERIODS, number)
+    return store.write_snapshot(C.remove_categories(periods, keys), table_root, number)
+
+
 Y = DEFAULT_YEAR
 
 _END_SQL = """CASE WHEN end_year IS NULL OR trim(end_year) IN ('', 'None') THEN 9999

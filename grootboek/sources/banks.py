@@ -84,7 +84,7 @@ def parse_day_first_date(text: Column | str) -> Column:
 
 def _signed_decimal(text: Column) -> Column:
     ok = text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
-    return F.when(ok, F.bround(text.try_cast("decimal(38,10)"), 2).cast("decimal(18,2)"))
+    return F.when(ok, F.bround(text.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)"))
 
 
 def rabobank_amount(bedrag: Column | str) -> Column:

@@ -42,7 +42,7 @@ def _ledger_rows(df: DataFrame, trans_id: Column, line_no: Column, ts: dt.dateti
         "transaction_type",
         "financial_type",
         "party",
-        F.bround(F.col("amount").cast("decimal(38,10)"), 2).cast("decimal(18,2)").alias("amount"),
+        F.bround(F.col("amount").try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)").alias("amount"),
         F.lit(None).cast("string").alias("group_name"),
         F.col("sub_category").alias("category"),
         F.col("analyse_ind").cast("int").alias("analyse_ind"),

@@ -1,29 +1,37 @@
-"""Writing the stored tables: snapshots, replay-safe batches and side outputs.
+"""Writing the stored tables: snapshots, ledger batches and side outputs.
 
-Plain Parquet has no MERGE or DELETE, so the engine uses two write shapes:
+Plain Parquet has no MERGE or DELETE, so written files are never changed. A
+table folder has a list of commits, each of which names the folders that make up
+the table from then on:
 
 * **Snapshots** for the small, rewritten tables (category periods, budget):
-  every change writes a complete new version folder ``<root>/v=<version>``.
-  Spark's committer writes ``_SUCCESS`` last, so a version without it is an
-  unfinished write and readers skip it. The newest finished version is the
-  table.
-* **Batches** for the append-only ledger log: each write is its own
-  partition ``<root>/batch_id=<B>``, written with dynamic partition
-  overwrite, so replaying batch B replaces that partition and never touches
-  another.
+  every change writes the complete table and replaces the one folder.
+* **Batches** for the append-only ledger log: every batch has its own folder,
+  and writing a batch again replaces that one.
+
+Data is written first, beside what is there, and counts once its commit exists.
+So a write that fails leaves the table as it was, and several tables change in
+one step. A writer that names the commit it started from is refused if someone
+else has replaced the same table since.
 """
 
 from __future__ import annotations
 
-import time
+import json
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grootboek.schemas import LEDGER
 
-SUCCESS = "_SUCCESS"
+_LIST = "_commits"
+
+
+class ConflictError(RuntimeError):
+    """Another writer has replaced the table since this one read it."""
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,7 +40,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder has this path."""
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
@@ -43,55 +52,100 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def _list_dirs(spark: SparkSession, root: str) -> list[str]:
+def list_dirs(spark: SparkSession, root: str) -> list[str]:
+    """The names of the folders in a folder; none if it does not exist."""
     fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
 
 
-def snapshot_versions(spark: SparkSession, root: str) -> list[str]:
-    """Finished snapshot versions under ``root``, oldest first."""
-    names = [n for n in _list_dirs(spark, root) if n.startswith("v=")]
-    done = [n for n in names if _exists(spark, f"{root}/{n}/{SUCCESS}")]
-    return sorted(done, key=lambda n: n[2:].zfill(20))
+def last_commit(spark: SparkSession, root: str) -> int:
+    """The number of the newest commit under ``root``; 0 if there is none."""
+    fs, folder = _fs(spark, f"{root}/{_LIST}")
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return max((int(n) for n in names if n.isdigit()), default=0)
 
 
-def write_snapshot(df: DataFrame, root: str, version: str | None = None) -> str:
-    """Write ``df`` as a new complete version of the table at ``root`` and
-    return its path. The write is one Spark job; the version becomes visible
-    only once its commit marker exists."""
-    version = version or str(time.time_ns())
-    path = f"{root.rstrip('/')}/v={version}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+def committed(spark: SparkSession, root: str, number: int | None = None) -> dict[str, str]:
+    """The folder of every part as commit ``number`` (by default the newest) has it."""
+    number = last_commit(spark, root) if number is None else number
+    if not number:
+        return {}
+    return json.loads(spark.read.text(f"{root}/{_LIST}/{number}", wholetext=True).first()[0])
+
+
+def write_part(df: DataFrame, root: str, name: str) -> dict[str, str]:
+    """Write rows beside the table, ready for ``commit``."""
+    folder = f"data/{uuid.uuid4().hex}"
+    df.write.parquet(f"{root}/{folder}")
+    return {name: folder}
 
 
-def read_snapshot(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    """The newest finished version of a snapshot table."""
-    versions = snapshot_versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no finished snapshot under {root}")
+def commit(spark: SparkSession, root: str, parts: dict[str, str], based_on: int | None = None) -> int:
+    """Make written parts count, all at once, and return the commit's number.
+
+    With ``based_on``, the commit from which the caller read, no part may have
+    been replaced since: ``ConflictError`` otherwise.
+    """
+    before = committed(spark, root, based_on) if based_on is not None else {}
+    jvm = spark.sparkContext._jvm
+    while True:
+        number = last_commit(spark, root)
+        now = committed(spark, root, number)
+        changed = [name for name in parts if based_on is not None and now.get(name) != before.get(name)]
+        if changed:
+            raise ConflictError(f"replaced since commit {based_on}: {', '.join(changed)}")
+        fs, target = _fs(spark, f"{root}/{_LIST}/{number + 1}")
+        _, waiting = _fs(spark, f"{root}/{_LIST}/.{uuid.uuid4().hex}")
+        out = fs.create(waiting)
+        out.write(json.dumps(now | parts).encode())
+        out.close()
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+        plain = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            files.rename(waiting, target, plain)  # fails if the number is taken
+            return number + 1
+        except Py4JJavaError:
+            fs.delete(waiting, False)
+            if last_commit(spark, root) == number:
+                raise
+
+
+def write_snapshot(df: DataFrame, root: str, based_on: int | None = None) -> int:
+    """Replace the whole table at ``root`` and return the commit's number; see ``commit`` for ``based_on``."""
+    root = root.rstrip("/")
+    return commit(df.sparkSession, root, write_part(df, root, "table"), based_on)
+
+
+def read_snapshot(
+    spark: SparkSession, root: str, schema: T.StructType | None = None, number: int | None = None
+) -> DataFrame:
+    """A snapshot table as commit ``number`` (by default the newest) has it."""
+    root = root.rstrip("/")
+    parts = committed(spark, root, number)
+    if "table" not in parts:
+        raise FileNotFoundError(f"no committed table under {root}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root.rstrip('/')}/{versions[-1]}")
+    return reader.parquet(f"{root}/{parts['table']}")
 
 
-def append_batch(df: DataFrame, log_root: str, batch_id: str) -> str:
-    """Append ``df`` to the ledger log as partition ``batch_id=<batch_id>``.
+def append_batch(df: DataFrame, log_root: str, batch_id: str) -> int:
+    """Append ``df`` to the ledger log as batch ``batch_id``.
 
-    Only that partition is written, so writing the same batch again replaces it
-    instead of doubling it, also when nothing is left of the batch.
+    Writing the same batch again replaces it instead of doubling it, also when
+    nothing is left of the batch. Until the new rows are complete, the old count.
     """
-    escape = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    path = f"{log_root.rstrip('/')}/batch_id={escape(batch_id)}"
-    df.select(*[c for c in LEDGER.fieldNames() if c != "batch_id"]).write.mode("overwrite").parquet(path)
-    return path
+    log_root = log_root.rstrip("/")
+    rows = df.withColumn("batch_id", F.lit(batch_id)).select(*LEDGER.fieldNames())
+    return commit(df.sparkSession, log_root, write_part(rows, log_root, f"batch {batch_id}"))
 
 
 def read_log(spark: SparkSession, log_root: str) -> DataFrame:
-    """The ledger log written by ``append_batch``, with its declared types
-    (batch ids are text even when they look like numbers)."""
-    return spark.read.schema(LEDGER).option("basePath", log_root).parquet(log_root).select(*LEDGER.fieldNames())
+    """The ledger log written by ``append_batch``."""
+    log_root = log_root.rstrip("/")
+    folders = [folder for name, folder in committed(spark, log_root).items() if name.startswith("batch ")]
+    if not folders:
+        return spark.createDataFrame([], LEDGER)
+    return spark.read.schema(LEDGER).parquet(*[f"{log_root}/{folder}" for folder in folders])
 
 
 def write_side_output(df: DataFrame, path: str) -> str:

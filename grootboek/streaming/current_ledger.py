@@ -6,10 +6,13 @@ overwrite, so a micro-batch replayed after a failure rewrites the same folder
 instead of adding to it. The streaming checkpoint keeps the source offsets, so a
 restarted stream goes on where it stopped.
 
-Readers take the newest version over all epochs. The lines of one version may
-arrive in several micro-batches; they are put together again. A row that comes
-in more than one epoch is a redelivery and counts as often as in the epoch that
-holds most copies of it. There is no watermark: late rows are never discarded.
+Readers take the newest version over all epochs; the lines of one version may
+arrive in several. There is no watermark: late rows are never discarded.
+
+After every few epochs, the current ledger up to then is written as a base, from
+which readers go on, so what they read does not grow with the number of epochs.
+A base counts once it is complete; one that a failure left unfinished is passed
+over.
 """
 
 from __future__ import annotations
@@ -18,12 +21,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from grootboek.schemas import LEDGER, LEDGER_COLUMNS
 from grootboek.session import checkpoint_dir
-from grootboek.sources.store import is_file
+from grootboek.sources.store import exists, is_file, list_dirs
 
 
 def newest_versions(rows: DataFrame) -> DataFrame:
@@ -33,19 +35,35 @@ def newest_versions(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_newest", newest).filter(version == F.col("_newest")).drop("_newest")
 
 
-def _epoch_writer(out_root: str):
+def _finished(spark: SparkSession, out_root: str) -> tuple[str | None, int, list[int]]:
+    """The newest complete base, the last epoch in it, and the epochs written since."""
+    bases = [n for n in list_dirs(spark, out_root) if n.startswith("base-") and exists(spark, f"{out_root}/{n}/_SUCCESS")]
+    base = max(bases, key=lambda n: int(n.split("-")[1]), default=None)
+    last = int(base.split("-")[1]) if base else -1
+    epochs = [int(n.split("=")[1]) for n in list_dirs(spark, out_root) if n.startswith("epoch=")]
+    return base, last, sorted(n for n in epochs if n > last)
+
+
+def _epoch_writer(out_root: str, compact_every: int):
+    out_root = out_root.rstrip("/")
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        target = f"{out_root.rstrip('/')}/epoch={epoch_id}"
-        newest_versions(batch).write.mode("overwrite").parquet(target)
+        spark = batch.sparkSession
+        newest_versions(batch).write.mode("overwrite").parquet(f"{out_root}/epoch={epoch_id}")
+        if len(_finished(spark, out_root)[2]) >= compact_every:
+            # A new name for every try, as an unfinished one may be left.
+            read_current_ledger(spark, out_root).write.parquet(f"{out_root}/base-{epoch_id}-{os.urandom(4).hex()}")
 
     return write
 
 
 def start_current_ledger_stream(
-    spark: SparkSession, log_path: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, log_path: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Start (or restart from ``checkpoint``) the stream over ``log_path``
-    and process everything available, then stop."""
+    and process everything available, then stop. A new base is written after
+    every ``compact_every`` epochs."""
     reader = spark.readStream.schema(LEDGER)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -56,7 +74,7 @@ def start_current_ledger_stream(
         log_path = folder
     source = reader.parquet(log_path).select(*LEDGER_COLUMNS)
     return (
-        source.writeStream.foreachBatch(_epoch_writer(out_root))
+        source.writeStream.foreachBatch(_epoch_writer(out_root, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -73,16 +91,14 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def read_current_ledger(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current ledger from the epochs written so far."""
-    written = spark.read.schema(T.StructType([*LEDGER.fields, T.StructField("epoch", T.LongType())])).option("basePath", out_root).parquet(out_root)
-    copies = (
-        newest_versions(written)
-        .groupBy("epoch", *LEDGER_COLUMNS)
-        .count()
-        .groupBy(*LEDGER_COLUMNS)
-        .agg(F.max("count").cast("int").alias("_copies"))
-    )
-    return copies.select(*LEDGER_COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*LEDGER_COLUMNS)
+    """The current ledger from the newest base and the epochs written since."""
+    out_root = out_root.rstrip("/")
+    base, _, epochs = _finished(spark, out_root)
+    folders = [*([base] if base else []), *(f"epoch={n}" for n in epochs)]
+    if not folders:
+        return spark.createDataFrame([], LEDGER)
+    written = spark.read.schema(LEDGER).parquet(*[f"{out_root}/{folder}" for folder in folders])
+    return newest_versions(written).select(*LEDGER_COLUMNS)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

@@ -7,9 +7,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from grootboek.functions.numbers import parse_decimal_comma, parse_decimal_point, parse_printed_amount
+from grootboek.functions.numbers import parse_decimal_point, parse_printed_amount
 from grootboek.operators.categories import add_categories
 from grootboek.operators.reports import closed_months
+from grootboek.sources.banks import normalise_asn, normalise_rabobank
 from grootboek.sources.statements import CARD
 from grootboek.sources.store import append_batch, read_log
 from grootboek.schemas import LEDGER
@@ -18,9 +19,26 @@ from grootboek.schemas import LEDGER
 def test_amounts_too_large_for_money_are_null(spark):
     big = "9" * 20
     row = spark.range(1).select(
-        parse_decimal_point(F.lit(big)), parse_decimal_comma(F.lit(big + ",10")), parse_printed_amount(F.lit(big))
+        parse_decimal_point(F.lit(big)), parse_printed_amount(F.lit(big))
     ).first()
-    assert list(row) == [None, None, None]
+    assert list(row) == [None, None]
+
+
+def test_an_oversized_export_amount_is_a_reject(spark):
+    # Made-up export rows, one of each bank with an amount that no ledger row can hold.
+    big = "9" * 20
+    rabobank = spark.createDataFrame(
+        [("l", "f", k, "2026-01-05", amount, "bc", "Winkel", "Pas 1") for k, amount in enumerate(["-4,20", f"+{big},10"])],
+        "ledger_id string, file_name string, row_no int, datum string, bedrag string, code string, "
+        "naam_tegenpartij string, omschrijving_1 string",
+    )
+    asn = spark.createDataFrame(
+        [("l", "f", k, "05-01-2026", "Winkel", amount, "BEA", "'Pas 1'") for k, amount in enumerate(["-4.20", big])],
+        "ledger_id string, file_name string, row_no int, col_00 string, col_03 string, col_10 string, col_14 string, col_17 string",
+    )
+    for found in (normalise_rabobank(rabobank), normalise_asn(asn)):
+        assert [r["amount"] for r in found.rows.collect()] == [Decimal("4.20")]
+        assert [(r["row_no"], r["reason"]) for r in found.rejects.collect()] == [(1, "bad amount")]
 
 
 def test_card_amount_directly_after_the_code(spark):

@@ -39,7 +39,7 @@ def test_add_rejects_overlap_and_repeated_key(spark, scratch_dir):
     assert [r.reason for r in change.rejections.collect()] == ["overlapping period"]
     root = os.path.join(scratch_dir, "periods")
     assert CJ.commit_period_change(change, root, os.path.join(scratch_dir, "rejects")) is None
-    assert store.snapshot_versions(spark, root) == []
+    assert store.last_commit(spark, root) == 0
     repeated = spark.createDataFrame([("l", "Overig", "Sport", 2020, "2021")], PERIOD_SCHEMA)
     assert "repeated key" in [r.reason for r in C.add_categories(periods, repeated).rejections.collect()]
     fine = spark.createDataFrame([("l", "Vrije tijd", "Padel", 2026, None)], PERIOD_SCHEMA)

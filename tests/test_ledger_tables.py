@@ -36,7 +36,6 @@ CASES = {
     "budget_files": (B.budget_files, B.BUDGET_FILES_SQL),
     "retract_budget_files": (B.retract_budget_files, B.RETRACT_BUDGET_FILES_SQL),
     "import_budget_file": (B.import_budget_file, B.IMPORT_BUDGET_FILE_SQL),
-    "replace_budget_file": (B.replace_budget_file, B.REPLACE_BUDGET_FILE_SQL),
 }
 
 

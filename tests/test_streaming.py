@@ -76,3 +76,36 @@ def test_lines_of_one_version_may_arrive_in_different_micro_batches(spark, scrat
         run_until_caught_up(start_current_ledger_stream(spark, log, out, ckpt, max_files_per_trigger=files))
         results.append(normalise(read_current_ledger(spark, out).collect()))
     assert results[0] == results[1] == normalise(spark.createDataFrame(rows, LEDGER).collect())
+
+
+def _each_file_at_once(spark, log, folder, rows, **options):
+    for k, row in enumerate(rows):
+        _write(spark, [row], os.path.join(log, f"file={k}"))
+    out, ckpt = os.path.join(folder, "out"), os.path.join(folder, "ckpt")
+    run_until_caught_up(start_current_ledger_stream(spark, log, out, ckpt, max_files_per_trigger=1, **options))
+    return out, ckpt
+
+
+def test_equal_rows_of_different_micro_batches_are_both_kept(spark, scratch_dir):
+    rows = [_row("a", 0, 5, T1, "b1", "Supermarkt")] * 2 + [_row("b", 0, 5, T1, "b1", "Bakker")]
+    out, _ = _each_file_at_once(spark, os.path.join(scratch_dir, "log"), scratch_dir, rows)
+    assert normalise(read_current_ledger(spark, out).collect()) == normalise(spark.createDataFrame(rows, LEDGER).collect())
+
+
+def test_readers_go_on_from_the_newest_complete_base(spark, scratch_dir):
+    rows = [_row(t, 0, 5, ts, "b1", c) for t, ts, c in [("a", T1, "x"), ("b", T2, "x"), ("a", T2, "y"), ("b", T1, "old"), ("c", T1, "z")]]
+    log = os.path.join(scratch_dir, "log")
+    out, ckpt = _each_file_at_once(spark, log, scratch_dir, rows, compact_every=2)
+    expected = normalise(current_ledger(spark.createDataFrame(rows, LEDGER)).collect())
+    result = read_current_ledger(spark, out)
+    assert normalise(result.collect()) == expected
+    read = {os.path.basename(os.path.dirname(f)) for f in result.inputFiles()}
+    assert len([n for n in read if n.startswith("base-")]) == 1 and "epoch=0" not in read
+    # A base whose writing broke off has no completion mark and is passed over.
+    newest = max(glob.glob(os.path.join(out, "base-*")), key=os.path.getmtime)
+    os.rename(os.path.join(newest, "_SUCCESS"), os.path.join(scratch_dir, "mark"))
+    assert normalise(read_current_ledger(spark, out).collect()) == expected
+    # The stream goes on behind the base.
+    _write(spark, [_row("d", 0, 5, T1, "b1", "new")], os.path.join(log, "file=9"))
+    run_until_caught_up(start_current_ledger_stream(spark, log, out, ckpt, compact_every=2))
+    assert len(normalise(read_current_ledger(spark, out).collect())) == len(expected) + 1
