@@ -1,4 +1,4 @@
-"""Scoring documents with a probabilistic suffix tree.
+"""Scoring documents with a probabilistic suffix tree and whole-word counts.
 
 The tree predicts the next byte of a text from the longest context it knows.
 Contexts have different lengths: one is kept when it is frequent enough and
@@ -6,10 +6,15 @@ when what follows it differs clearly from what follows its own suffix. As a
 context must hold a fixed share of the corpus, the tree has a bounded number of
 nodes whatever the corpus size, and can be sent to every task.
 
+What is too rare for the tree is remembered by word. The count of every word of
+the corpus is kept, however large the vocabulary gets, and a word's probability
+is the mean of its share of all tokens and of what the tree gives its bytes.
+Counts of a bounded number of frequent words are sent to every task; only the
+other words of a text have to meet their counts in a join.
+
 Texts are read as words, each followed by one separator, and an end mark, so
-scores are log-probabilities of word sequences and can be compared with those
-of word models. The baseline is such a model: smoothed word frequencies, summed
-up where the counts of each word come together, bucket by bucket.
+scores are log-probabilities of word sequences. The baseline is smoothed word
+frequencies alone.
 """
 
 from __future__ import annotations
@@ -19,11 +24,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .words import Words, mix, slices, split_words
+from .words import Words, slices, split_words
 
 END = 255  # never occurs in UTF-8
 _SPACE = 32
@@ -34,8 +40,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def byte_stream(words: Words, pad: int) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as bytes to predict, and where each text begins.
+def byte_stream(words: Words, pad: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as bytes to predict, and where each text and each word begins.
 
     A text is ``pad`` end marks (the context of its first byte), its words with
     one separator after each, and an end mark.
@@ -55,7 +61,7 @@ def byte_stream(words: Words, pad: int) -> tuple[np.ndarray, np.ndarray]:
     stream[np.cumsum(edge[:-1], dtype=np.int8) > 0] = _LOWER[words.data[np.cumsum(from_edge[:-1], dtype=np.int8) > 0]]
     stream[first + lengths] = _SPACE
     sizes = np.bincount(owner, lengths + 1, texts).astype(np.int64) + pad + 1
-    return stream, np.concatenate([[0], np.cumsum(sizes)])
+    return stream, np.concatenate([[0], np.cumsum(sizes)]), first
 
 
 def _grams(stream: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
@@ -69,16 +75,19 @@ def _grams(stream: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
     return packed[keep[depth:-1]]
 
 
-def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    both, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return both, np.bincount(place, np.concatenate(counts), len(both)).astype(np.int64)
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array and how often each occurs."""
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, dtype=np.int64)
+    return ordered[first], np.diff(np.append(first, len(ordered)))
 
 
-def _by_length(key: np.ndarray, count: np.ndarray, depth: int, rare: float) -> Iterator[pa.RecordBatch]:
+def _by_length(grams: np.ndarray, depth: int, rare: float) -> Iterator[pa.RecordBatch]:
     """Rows ``length, gram, n``; contexts seen less than ``rare`` times pass their counts on to their suffix."""
     for length in range(depth, -1, -1):
-        if not len(key):
+        if not len(grams):
             return
+        grams.sort()
+        key, count = _runs(grams)
         first = np.flatnonzero(np.append(True, key[1:] >> _U(8) != key[:-1] >> _U(8)))
         total = np.repeat(np.add.reduceat(count, first), np.diff(np.append(first, len(key))))
         keep = (total >= rare) | (length == 0)
@@ -87,12 +96,11 @@ def _by_length(key: np.ndarray, count: np.ndarray, depth: int, rare: float) -> I
             part = [pa.array(x[lo : lo + 100_000]) for x in (kept, n)]
             same = pa.array(np.full(len(part[0]), length, dtype=np.int32))
             yield pa.RecordBatch.from_arrays([same, *part], names=["length", "gram", "n"])
-        shorter = _U((1 << (8 * length)) - 1)
-        key, count = _merged([key[~keep] & shorter], [count[~keep]])
+        grams = grams[np.repeat(~keep, count)] & _U((1 << (8 * length)) - 1)
 
 
-def _count_grams(depth: int, min_share: float, most: int = 2_000_000):
-    """Count what follows each context, over stretches of text with up to ``most`` different contexts.
+def _count_grams(depth: int, min_share: float, most: int = 1 << 23):
+    """Count what follows each context, over stretches of text with about ``most`` bytes.
 
     A context too rare in its stretch to matter is counted as its longest suffix
     that is not. So every byte of every text counts, while memory and what a
@@ -100,16 +108,16 @@ def _count_grams(depth: int, min_share: float, most: int = 2_000_000):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, count = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        found: list[np.ndarray] = []
         for batch in batches:
             for lo, hi in slices(batch.column(0)):
-                words = split_words(batch.column(0)[lo:hi])
-                found, n = np.unique(_grams(*byte_stream(words, depth), depth), return_counts=True)
-                key, count = _merged([key, found], [count, n])
-                if len(key) > most:
-                    yield from _by_length(key, count, depth, count.sum() * min_share / 2)
-                    key, count = key[:0], count[:0]
-        yield from _by_length(key, count, depth, count.sum() * min_share / 2)
+                found.append(_grams(*byte_stream(split_words(batch.column(0)[lo:hi]), depth)[:2], depth))
+                size = sum(map(len, found))
+                if size >= most:
+                    stretch, found = np.concatenate(found), []
+                    yield from _by_length(stretch, depth, size * min_share / 2)
+        if found:
+            yield from _by_length(np.concatenate(found), depth, sum(map(len, found)) * min_share / 2)
 
     return run
 
@@ -127,9 +135,9 @@ class SuffixTree:
     score: np.ndarray
     contexts: int
 
-    def score_texts(self, texts: pa.Array) -> np.ndarray:
-        """The log10 probability of every text."""
-        stream, bounds = byte_stream(split_words(texts), self.depth)
+    def score_tokens(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of every word with its separator, and of every text's end."""
+        stream, bounds, first = byte_stream(words, self.depth)
         # The state depends on the last `depth` bytes only, so the stream can be
         # walked in many segments at once, each starting that much earlier.
         rows = -(-len(stream) // _SEGMENT)
@@ -145,7 +153,14 @@ class SuffixTree:
                 np.take(self.score, cell, out=found[k - self.depth])
             state = np.take(self.step, cell)
         sums = np.concatenate([[0], np.cumsum(found.T.ravel()[: len(stream)], dtype=np.float64)])
-        return sums[bounds[1:]] - sums[bounds[:-1] + self.depth]
+        own = sums[first + words.ends - words.starts + 1] - sums[first]
+        return own, sums[bounds[1:]] - sums[bounds[1:] - 1]
+
+    def score_texts(self, texts: pa.Array) -> np.ndarray:
+        """The log10 probability of every text."""
+        words = split_words(texts)
+        own, ends = self.score_tokens(words)
+        return np.bincount(words.text_of(), own, len(ends)) + ends
 
 
 def _grow(followers: pa.Table, depth: int, min_gain: float) -> SuffixTree:
@@ -156,6 +171,8 @@ def _grow(followers: pa.Table, depth: int, min_gain: float) -> SuffixTree:
     much as the context has different followers.
     """
     length, context, follower, n = (followers[c].to_numpy() for c in ("length", "context", "next", "n"))
+    if not len(n):
+        return SuffixTree(depth, np.zeros(256, dtype=np.int32), np.zeros(1, dtype=np.int32), np.full(1, -np.log10(256)), 0)
     order = np.lexsort((context, length))
     length, context, follower, n = (x[order] for x in (length, context, follower, n))
     seen = np.unique(follower)
@@ -231,150 +248,144 @@ def train_suffix_tree(
     return _grow(followers.join(frequent, ["length", "context"]).drop("all").toArrow(), depth, min_gain)
 
 
-def _ask_counts(buckets: int):
-    """Send each batch's words to the buckets where their counts are summed, with how often each text holds them."""
+def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of some texts, and their hashes followed by one for each text's end."""
+    words = split_words(texts)
+    return words, np.concatenate([words.hashes, np.full(len(texts), _END_WORD)])
+
+
+def _count_words(most: int = 1 << 22):
+    """Rows ``word, n`` for stretches of about ``most`` tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            both = np.concatenate(waiting)
+            both.sort()
+            word, n = _runs(both)
+            for lo in range(0, len(word), 100_000):
+                part = [word.view(np.int64)[lo : lo + 100_000], n[lo : lo + 100_000]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in part], names=["word", "n"])
+
         for batch in batches:
-            for lo, hi in slices(batch.column(3), 1 << 23):
-                words = split_words(batch.column(3)[lo:hi])
+            for lo, hi in slices(batch.column(0)):
+                waiting.append(_tokens(batch.column(0)[lo:hi])[1])
+                if sum(map(len, waiting)) >= most:
+                    yield from counted()
+                    waiting.clear()
+        if waiting:
+            yield from counted()
+
+    return run
+
+
+def _score_texts(tree: SuffixTree, words: np.ndarray, counts: np.ndarray, n_train: int):
+    """Score every text as far as its words are among the frequent ``words``; list the others.
+
+    An unlisted word stands in ``others`` with its probability by the tree in ``by_tree``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for lo, hi in slices(batch.column(2)):
                 texts = hi - lo
-                owner = np.concatenate([words.text_of(), np.arange(texts)])
-                hashes = np.concatenate([words.hashes, np.full(texts, _END_WORD)])
-                learns = ~np.asarray(batch.column(2)[lo:hi].to_pylist(), dtype=bool)
-                ids, fingerprints = (batch.column(k)[lo:hi] for k in (0, 1))
-                order = np.lexsort((owner, hashes))
-                hashes, owner = hashes[order], owner[order]
-                new = np.ones(len(hashes), dtype=bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-                at = np.flatnonzero(new)
-                times = np.diff(np.append(at, len(hashes))).astype(np.int32)
-                hashes, owner = hashes[at], owner[at].astype(np.int32)
-                bucket = (mix(hashes) % _U(buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-                ends = np.append(cuts[1:], len(order))
-                rows = []
-                for a, b in zip(cuts.tolist(), ends.tolist(), strict=True):
-                    k = order[a:b]
-                    held, place = np.unique(hashes[k], return_inverse=True)
-                    learnt = np.bincount(place, times[k] * learns[owner[k]], len(held)).astype(np.int64)
-                    texts_held, local = np.unique(owner[k], return_inverse=True)
-                    rows.append(
-                        {
-                            "bucket": int(bucket[order[a]]),
-                            "doc_id": ids.take(pa.array(texts_held)).to_pylist(),
-                            "fingerprint": fingerprints.take(pa.array(texts_held)).to_pylist(),
-                            "words": held.tobytes(),
-                            "learnt": learnt.astype(np.uint32).tobytes(),
-                            "word": place.astype(np.uint32).tobytes(),
-                            "text": local.astype(np.uint32).tobytes(),
-                            "times": times[k].tobytes(),
-                        }
-                    )
-                yield pa.RecordBatch.from_pylist(rows, schema=_ASKED)
+                split, hashes = _tokens(batch.column(2)[lo:hi])
+                by_tree = np.concatenate(tree.score_tokens(split))
+                owner = np.concatenate([split.text_of(), np.arange(texts)])
+                place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+                known = words[place] == hashes
+                n = counts[place[known]]
+                base = np.bincount(owner[known], np.log10(n + 0.1), texts)
+                both = np.logaddexp(np.log(n / n_train), by_tree[known] * np.log(10)) - np.log(2)
+                score = np.bincount(owner[known], both / np.log(10), texts)
+                rest = np.flatnonzero(~known)
+                rest = rest[np.argsort(owner[rest], kind="stable")]
+                ends = pa.array(np.searchsorted(owner[rest], np.arange(texts + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(row + np.arange(texts)),
+                        *(batch.column(k)[lo:hi] for k in (0, 1)),
+                        pa.array(np.bincount(owner, minlength=texts)),
+                        pa.array(np.bincount(owner[known], minlength=texts)),
+                        pa.array(base, pa.float64()),
+                        pa.array(score, pa.float64()),
+                        pa.ListArray.from_arrays(ends, pa.array(hashes[rest].view(np.int64))),
+                        pa.ListArray.from_arrays(ends, pa.array(by_tree[rest])),
+                    ],
+                    names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "others", "by_tree"],
+                )
+                row += texts
 
     return run
 
 
-_ASKED = pa.schema(
-    [
-        ("bucket", pa.int32()),
-        ("doc_id", pa.list_(pa.int64())),
-        ("fingerprint", pa.list_(pa.int64())),
-        *[(name, pa.binary()) for name in ("words", "learnt", "word", "text", "times")],
-    ]
-)
-_ASKED_SQL = (
-    "bucket int, doc_id array<bigint>, fingerprint array<bigint>, words binary, learnt binary, word binary, "
-    "text binary, times binary"
+_SCORED = (
+    "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double, "
+    "others array<bigint>, by_tree array<double>"
 )
-_PART_SQL = "doc_id bigint, fingerprint bigint, n_tokens bigint, n_known bigint, log_counts double, copies bigint, total bigint, distinct_words bigint"
-
-
-def _flat(lists: pa.ChunkedArray) -> pa.Array:
-    return pa.concat_arrays([chunk.flatten() for chunk in lists.chunks])
-
-
-def _answer_counts(table: pa.Table) -> pa.Table:
-    """Sum a bucket's word counts, then each text's log counts; the first row carries the bucket's totals."""
-    rows = table.select(["words", "learnt", "word", "text", "times"]).to_pylist()
-    words = [np.frombuffer(r["words"], dtype=np.uint64) for r in rows]
-    held, place = np.unique(np.concatenate(words), return_inverse=True)
-    learnt = np.concatenate([np.frombuffer(r["learnt"], dtype=np.uint32) for r in rows])
-    counts = np.bincount(place, learnt, len(held))
-    ends = held == _END_WORD
-    out, done = [], 0
-    for row, own in zip(rows, words, strict=True):
-        word = place[done : done + len(own)][np.frombuffer(row["word"], dtype=np.uint32)]
-        count = counts[word]
-        done += len(own)
-        text, times = np.frombuffer(row["text"], dtype=np.uint32), np.frombuffer(row["times"], dtype=np.int32)
-        sums = (times, times * (count > 0), times * np.log10(count + 0.1), times * ends[word])
-        out.append([np.bincount(text, values) for values in sums])
-    n_tokens, n_known, log_counts, copies = (np.concatenate([o[k] for o in out]) for k in range(4))
-    totals = np.zeros((2, len(n_tokens)), dtype=np.int64)
-    totals[:, 0] = counts.sum(), (counts > 0).sum()
-    return pa.table(
-        {
-            "doc_id": _flat(table["doc_id"]),
-            "fingerprint": _flat(table["fingerprint"]),
-            "n_tokens": n_tokens.astype(np.int64),
-            "n_known": n_known.astype(np.int64),
-            "log_counts": log_counts,
-            "copies": copies.astype(np.int64),
-            "total": totals[0],
-            "distinct_words": totals[1],
-        }
-    )
 
 
-def score_documents(df: DataFrame, doc_id: str, text: str, held_out: F.Column, **tree_options) -> DataFrame:
+def score_documents(
+    df: DataFrame, doc_id: str, text: str, held_out: F.Column, frequent: int = 500_000, **tree_options
+) -> DataFrame:
     """Rows ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row.
 
     Both models learn from the rows where ``held_out`` is false. ``n_tokens``
     counts words and the end of the text, ``n_known`` those that occur among the
     ``train_tokens`` learnt from. ``base_score`` is the log10 probability by word
-    frequency, 0.1 added to every count; ``score`` is that of the suffix tree.
+    frequency, 0.1 added to every count; ``score`` is that of the tree and the
+    whole-word counts. The counts of ``frequent`` words are sent to every task;
+    this changes the work, not the result.
 
-    Null texts count as empty. Rows that repeat id and text get equal scores. An
-    empty table gives an empty table.
+    Null texts count as empty, a null ``held_out`` as false. Rows that repeat an
+    id or a text are scored each. Without anything to learn from, every byte is
+    equally likely and no word is known. An empty table gives an empty table.
     """
     source = df.select(
         F.col(doc_id).cast("long").alias("doc_id"),
-        F.xxhash64(F.coalesce(text, F.lit(""))).alias("fingerprint"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.coalesce(text, F.lit("")).alias("text"),
     )
-    n_bytes = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    asked = source.mapInArrow(_ask_counts(max(16, n_bytes // 16_000_000)), _ASKED_SQL)
-    parts = stored(asked.groupBy("bucket").applyInArrow(_answer_counts, _PART_SQL), "word-scores")
-    totals = parts.agg(F.sum("total"), F.sum("distinct_words")).first()
-    n_train, n_distinct = totals[0] or 0, totals[1] or 0
-    # Every text has one end, so their number tells how many equal rows were summed up.
-    base = parts.groupBy(F.col("doc_id").alias("id"), F.col("fingerprint").alias("print")).agg(
-        *[(F.sum(c) / F.sum("copies")).alias(c) for c in ("n_tokens", "n_known", "log_counts")]
+    learnt = source.where(~F.col("held_out")).select("text")
+    counts = stored(
+        learnt.mapInArrow(_count_words(), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts"
+    )
+    n_train, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    words, times = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(words)
+    # A word that no text has keeps the list from being empty.
+    words, times = (words[order], times[order]) if len(order) else (np.zeros(1, dtype=np.uint64), np.ones(1))
+
+    tree = train_suffix_tree(learnt, "text", **tree_options)
+    scored = stored(source.mapInArrow(_score_texts(tree, words, times, max(n_train, 1)), _SCORED), "partial-scores")
+    others = scored.select("row", F.explode(F.arrays_zip("others", "by_tree")).alias("at")).select(
+        "row", F.col("at.others").alias("word"), (F.col("at.by_tree") * F.lit(float(np.log(10)))).alias("by_tree")
+    )
+    by_count = F.log(F.col("n") / max(n_train, 1))
+    both = F.greatest(by_count, "by_tree") + F.log1p(F.exp(-F.abs(by_count - F.col("by_tree"))))
+    rest = (
+        others.join(counts, "word", "left")
+        .groupBy("row")
+        .agg(
+            F.count("n").alias("more_known"),
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more_base"),
+            F.sum((F.coalesce(both, "by_tree") - F.lit(float(np.log(2)))) / F.lit(float(np.log(10)))).alias("more_score"),
+        )
     )
 
-    tree = train_suffix_tree(source.where(~F.col("held_out")), "text", **tree_options)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi in slices(batch.column(3)):
-                part = batch.slice(lo, hi - lo)
-                found = pa.array(tree.score_texts(part.column(3)))
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], found], names=["doc_id", "fingerprint", "held_out", "score"])
+    def whole(part: str, more: str) -> F.Column:
+        return F.col(part) + F.coalesce(more, F.lit(0))
 
-    scored = source.mapInArrow(score, "doc_id bigint, fingerprint bigint, held_out boolean, score double")
     per_token = float(np.log10(n_train + 0.1 * (n_distinct + 1)))
-    return scored.join(
-        base, scored["doc_id"].eqNullSafe(base["id"]) & (scored["fingerprint"] == base["print"])
-    ).select(
+    return scored.drop("others", "by_tree").join(rest, "row", "left").select(
         "doc_id",
         "held_out",
-        F.col("n_tokens").cast("long").alias("n_tokens"),
-        F.col("n_known").cast("long").alias("n_known"),
+        "n_tokens",
+        whole("n_known", "more_known").alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * per_token).alias("base_score"),
-        "score",
+        (whole("base", "more_base") - F.col("n_tokens") * per_token).alias("base_score"),
+        whole("score", "more_score").alias("score"),
     )

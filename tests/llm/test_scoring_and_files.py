@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from grootboek.llm.decontamination import drop_leaking, find_leaks
 from grootboek.llm.host_quality import breaks_rules, judge_by_host, with_measures
-from grootboek.llm.suffix_tree_lm import score_documents, train_suffix_tree
+from grootboek.llm.suffix_tree_lm import byte_stream, score_documents, train_suffix_tree
 from grootboek.llm.token_codes import DirectCodes, TextEncoder, read_token_files, write_token_files
 from grootboek.llm.url_filter import UrlRule, judge_urls
+from grootboek.llm.words import split_words
 from tests.llm.texts import SCHEMA, made_up_documents, words
 
 
@@ -39,6 +40,51 @@ def test_word_scores_equal_their_formula_and_the_tree_learns(spark):
         assert r["score"] < 0
 
 
+def test_scores_mix_the_tree_with_word_counts(spark):
+    rows = made_up_documents(6)
+    docs = spark.createDataFrame(rows, SCHEMA)
+    held_out = F.col("doc_id") % 5 == 0
+    options = {"min_share": 1e-4, "min_gain": 2.0}
+    tree = train_suffix_tree(docs.where(~held_out), **options)
+    counts = Counter(t for key, text, _ in rows if key % 5 for t in [*words(text, lower=True), "\n"])
+    # Without the counts of frequent words in every task, all words take the join.
+    results = [score_documents(docs, "doc_id", "text", held_out, frequent=n, **options).collect() for n in (500, 0)]
+    for found in results:
+        for r in found:
+            text, expected = rows[r["doc_id"]][1], 0.0
+            own, ends = tree.score_tokens(split_words(pa.array([text])))
+            for word, by_tree in zip([*words(text, lower=True), "\n"], [*own, *ends], strict=True):
+                expected += by_tree - math.log10(2)
+                if word in counts:
+                    share = counts[word] / counts.total()
+                    expected += math.log10(1 + share / 10**by_tree) if by_tree > -300 else math.log10(share) - by_tree
+            assert r["score"] == pytest.approx(expected, rel=1e-6)
+
+
+def test_the_tree_takes_the_longest_context_it_knows(spark):
+    tree = train_suffix_tree(spark.createDataFrame(made_up_documents(7), SCHEMA), min_share=1e-3, min_gain=2.0)
+    width = int(tree.symbols.max()) + 1
+    stream = byte_stream(split_words(pa.array(["été same two words"])), tree.depth)[0]
+    state, plain = 0, []
+    for at, byte in enumerate(stream):
+        plain.append(tree.score[state * width + tree.symbols[byte]])
+        state = tree.step[state * width + tree.symbols[byte]]
+        # The state is a function of the last bytes alone: walking them again from the start leads to it.
+        again = 0
+        for last in stream[max(0, at + 1 - tree.depth) : at + 1]:
+            again = tree.step[again * width + tree.symbols[last]]
+        assert again == state
+    assert tree.score_texts(pa.array(["été same two words"]))[0] == pytest.approx(sum(plain[tree.depth :]), rel=1e-5)
+
+
+@pytest.mark.parametrize("held_out", [True, False])
+def test_nothing_to_learn_from(spark, held_out):
+    rows = [(1, "a b", None), (None, None, None)] if held_out else []
+    found = score_documents(spark.createDataFrame(rows, SCHEMA), "doc_id", "text", F.lit(held_out)).collect()
+    assert [(r["n_tokens"], r["n_known"], r["train_tokens"]) for r in found] == [(3, 0, 0), (1, 0, 0)][: len(rows)]
+    assert all(r["score"] < 0 and math.isfinite(r["base_score"]) for r in found)
+
+
 def test_tree_gives_a_distribution_and_prefers_what_it_has_seen(spark):
     tree = train_suffix_tree(spark.createDataFrame([("to be or not to be",)] * 50, "text string"))
     width = int(tree.symbols.max()) + 1
