@@ -30,6 +30,26 @@ def stored_payments(current: DataFrame) -> DataFrame:
     return whole.groupBy(*PAYMENT).agg(F.count(F.lit(1)).alias("_stored"))
 
 
+def unseen_statement_payments(records: DataFrame, balances: DataFrame, current: DataFrame) -> DataFrame:
+    """Records of statements that match their printed totals, without those stored already.
+
+    Statements print parties in another way than exports, so a payment is told
+    by its day, direction and amount. The k-th of equal records is new if fewer
+    than k such payments are stored.
+    """
+    fitting = balances.filter((F.col("debit_diff") == 0) & (F.col("credit_diff") == 0)).select("statement_id")
+    payment = [c for c in PAYMENT if c != "party"]
+    stored = stored_payments(current).groupBy(*payment).agg(F.sum("_stored").alias("_stored"))
+    order = Window.partitionBy(*payment).orderBy("statement_id", "record_no")
+    return (
+        records.join(fitting, "statement_id", "left_semi")
+        .withColumn("_k", F.row_number().over(order))
+        .join(stored, payment, "left")
+        .filter(F.col("_k") > F.coalesce("_stored", F.lit(0)))
+        .select(*records.columns)
+    )
+
+
 def mark_repeats(new_rows: DataFrame, current: DataFrame) -> DataFrame:
     """New rows with ``repeats``: 'ledger' if the payment is stored already,
     'file' if an earlier file holds it, else null.

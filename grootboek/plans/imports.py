@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grootboek.operators import imports as I
+from grootboek.operators import ledger as L
+from grootboek.operators.categorise import valid_group
 from grootboek.plans.reports import CURRENT_ROWS_CTE, current
+from grootboek.plans.versions import DEFAULT_CHANGE_TIME
+from grootboek.schemas import change_time
 from grootboek.session import materialise
 from grootboek.sources import banks, store, tables
 
+DEFAULT_FILES_BATCH = "files-20260701"
+
 
 def import_bank_files(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised transactions of every waiting file of both banks."""
@@ -35,6 +43,44 @@ def import_history_year(spark: SparkSession, folder: str) -> DataFrame:
     return I.categorise_by_own_year(import_bank_files(spark, folder), current(spark, folder))
 
 
+def new_file_payments(spark: SparkSession, folder: str, ts: dt.datetime, batch_id: str) -> DataFrame:
+    """Ledger lines of every new payment in the waiting files, with its file and row.
+
+    Payments stored already are left out, the others categorised from history
+    and given the group of their category. Rows that an earlier run stored as
+    the same batch don't count, so a replay gives the same lines.
+    """
+    log = tables.ledger_log(spark, folder).filter(~F.col("batch_id").eqNullSafe(F.lit(batch_id)))
+    current = materialise(L.current_ledger(log))
+    marked = I.mark_repeats(materialise(import_bank_files(spark, folder)), current)
+    new = materialise(marked.filter(F.col("repeats").isNull()).drop("repeats"))
+    lines = I.categorise_by_own_year(new, current).select(*I.FILE_ROW, "line_no", "amount", "category")
+    whole = valid_group(new.drop("amount").join(lines, I.FILE_ROW), tables.category_periods(spark, folder))
+    own_id = banks.transaction_id(*[F.col(c) for c in I.FILE_ROW], F.lit(batch_id))
+    return whole.select(
+        "ledger_id", F.col("bank").alias("source"), "file_name", "row_no", "line_no", own_id.alias("trans_id"), "txn_date",
+        "transaction_type", "financial_type", "party", "amount", "group_name", "category", "analyse_ind",
+        change_time(ts).alias("ts_changed"), F.lit(batch_id).alias("batch_id"),
+    )
+
+
+def store_bank_files(
+    spark: SparkSession, folder: str, ts: dt.datetime = DEFAULT_CHANGE_TIME, batch_id: str = DEFAULT_FILES_BATCH
+) -> DataFrame:
+    """The lines that storing the waiting bank files adds to the ledger."""
+    return new_file_payments(spark, folder, ts, batch_id)
+
+
+def commit_bank_files(
+    spark: SparkSession, folder: str, log_root: str, rejects_root: str, ts: dt.datetime, batch_id: str
+) -> None:
+    """Write rejected records and files, then append the new payments to the log as one batch."""
+    imported = banks.import_bank_files(materialise(tables.bank_files(spark, folder)))
+    for name in ("rejects", "rejected_files"):
+        store.write_side_output(getattr(imported, name), f"{rejects_root.rstrip('/')}/{name}")
+    store.append_batch(new_file_payments(spark, folder, ts, batch_id), log_root, batch_id)
+
+
 def write_imported_files(spark: SparkSession, folder: str, out_root: str) -> None:
     """Write accepted rows, rejected records and rejected files, each to its
     own folder under ``out_root``."""

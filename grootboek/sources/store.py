@@ -117,15 +117,16 @@ def write_snapshot(df: DataFrame, root: str, based_on: int | None = None) -> int
 
 
 def read_snapshot(
-    spark: SparkSession, root: str, schema: T.StructType | None = None, number: int | None = None
+    spark: SparkSession, root: str, schema: T.StructType | None = None, number: int | None = None, part: str = "table"
 ) -> DataFrame:
-    """A snapshot table as commit ``number`` (by default the newest) has it."""
+    """A snapshot table as commit ``number`` (by default the newest) has it.
+    ``part`` names one of several tables committed under the same root."""
     root = root.rstrip("/")
     parts = committed(spark, root, number)
-    if "table" not in parts:
-        raise FileNotFoundError(f"no committed table under {root}")
+    if part not in parts:
+        raise FileNotFoundError(f"no committed {part} under {root}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root}/{parts['table']}")
+    return reader.parquet(f"{root}/{parts[part]}")
 
 
 def append_batch(df: DataFrame, log_root: str, batch_id: str) -> int:

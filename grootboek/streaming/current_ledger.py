@@ -57,13 +57,8 @@ def _epoch_writer(out_root: str, compact_every: int):
     return write
 
 
-def start_current_ledger_stream(
-    spark: SparkSession, log_path: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    compact_every: int = 20,
-) -> StreamingQuery:
-    """Start (or restart from ``checkpoint``) the stream over ``log_path``
-    and process everything available, then stop. A new base is written after
-    every ``compact_every`` epochs."""
+def log_stream(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The version log as a stream of appended rows."""
     reader = spark.readStream.schema(LEDGER)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -72,7 +67,17 @@ def start_current_ledger_stream(
         folder, name = log_path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         log_path = folder
-    source = reader.parquet(log_path).select(*LEDGER_COLUMNS)
+    return reader.parquet(log_path).select(*LEDGER_COLUMNS)
+
+
+def start_current_ledger_stream(
+    spark: SparkSession, log_path: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
+) -> StreamingQuery:
+    """Start (or restart from ``checkpoint``) the stream over ``log_path``
+    and process everything available, then stop. A new base is written after
+    every ``compact_every`` epochs."""
+    source = log_stream(spark, log_path, max_files_per_trigger)
     return (
         source.writeStream.foreachBatch(_epoch_writer(out_root, compact_every))
         .option("checkpointLocation", checkpoint)
