@@ -4,16 +4,14 @@ Every line that holds a word becomes a number, and all suffixes of all
 documents' line sequences are ordered by prefix doubling: ranks by the first
 line give ranks by the first two, these give ranks by the first four, and so on.
 A group of suffixes that share their first lines is an interval of the suffix
-array with a longest common prefix of at least that many lines. The doubling
-stops at the length from which runs count, as longer prefixes do not change what
-is deleted: overlapping intervals join up to the maximal repeated runs.
-
-Shorter runs are left alone, as headings and other short lines recur by chance.
-A single line counts all the same when it has enough words, or when it is all
-that its document says; the ranks by the first line tell where it stands.
-
-Suffixes that are unique already leave the work, so later rounds only handle
-text that repeats.
+array with a longest common prefix of at least that many lines.
+
+A run counts by its words, whatever its number of lines: short lines, such as
+headings or brackets in program code, recur by chance. The shortest runs with
+enough words are looked up at every line, reaching forwards from it and
+backwards to it. Together those that repeat make up the maximal repeated runs.
+Two runs of equal length are the same if they begin with the same power of two
+of lines and end with the same, so ranks for powers of two suffice.
 """
 
 from __future__ import annotations
@@ -49,59 +47,89 @@ def _repeated_ranks(names: DataFrame, bucket: Column) -> DataFrame:
 
 
 def _refined(suffixes: DataFrame, bucket: Column) -> DataFrame:
+    """Suffixes with the ranks of their names ``rank, next``; null for names that only one has."""
     ranks = _repeated_ranks(suffixes.where(F.col("rank").isNotNull() & F.col("next").isNotNull()), bucket)
-    return stored(
-        suffixes.join(ranks, ["rank", "next"], "left").select("key", "doc_id", "place", "counts", F.col("new_rank").alias("rank")),
-        "line-ranks",
-    )
+    kept = [c for c in suffixes.columns if c not in ("rank", "next")]
+    return stored(suffixes.join(ranks, ["rank", "next"], "left").select(*kept, F.col("new_rank").alias("rank")), "line-ranks")
+
+
+def _named_runs(suffixes: DataFrame, size: int, most: int) -> DataFrame:
+    """Runs of ``size`` to ``2 * size - 1`` lines (``most`` at most), named by the ranks of their first and last ``size`` lines."""
+    order = Window.partitionBy("key").orderBy("place")
+    lengths = range(size, min(2 * size - 1, most) + 1)
+
+    def run(length: str, start: int, first: Column, last: Column) -> Column:
+        named = F.struct(F.col(length).alias("length"), (F.col("place") - start).alias("place"), first.alias("first"), last.alias("last"))
+        return F.when(first.isNotNull() & last.isNotNull(), named)
 
+    def shifted(lines: int) -> Column:
+        return F.lead("rank", lines).over(order) if lines else F.col("rank")
 
-def _later_copies(suffixes: DataFrame, length: int) -> DataFrame:
-    """Where runs of ``length`` lines start that also stand earlier, by document id and line."""
-    runs = suffixes.where(F.col("rank").isNotNull())
-    first = runs.groupBy("rank").agg(F.min(F.struct("doc_id", "key", "place")).alias("first"))
-    copies = runs.join(first, "rank").where(F.struct("doc_id", "key", "place") != F.col("first"))
-    return copies.select("key", "counts", F.struct("place", F.lit(length).alias("length")).alias("run"))
+    ahead = [F.when(F.col("ahead") == n, run("ahead", 0, F.col("rank"), shifted(n - size))) for n in lengths]
+    behind = [F.when(F.col("behind") == n, run("behind", n - 1, shifted(1 - n), shifted(1 - size))) for n in lengths]
+    both = F.array_distinct(F.array_compact(F.array(F.coalesce(*ahead), F.coalesce(*behind))))
+    return suffixes.select("key", "doc_id", both.alias("runs")).select("key", "doc_id", F.explode("runs").alias("run")).select("key", "doc_id", "run.*")
 
 
-def repeated_lines(df: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _later_copies(runs: DataFrame) -> DataFrame:
+    """The runs that also stand earlier, by document id and line."""
+    name, at = ["length", "first", "last"], F.struct("doc_id", "key", "place")
+    earliest = runs.groupBy(*name).agg(F.min(at).alias("_first"), F.max(at).alias("_last")).where(F.col("_first") != F.col("_last"))
+    return runs.join(earliest, name).where(at != F.col("_first")).select("key", F.struct("place", "length").alias("run"))
+
+
+def repeated_lines(df: DataFrame, min_words: int) -> DataFrame:
     """Rows ``key, n_lines, removed`` for the documents ``(key, doc_id, text)``.
 
     ``removed`` lists the numbers of the lines in runs that start earlier too,
-    by document id and line. Runs have ``min_lines`` lines, or are one line that
-    has ``min_words`` words or is its document's only one.
+    by document id and line. Runs have ``min_words`` words, or are all lines of
+    a document that has one.
     """
-    long = rf"(?:{WORD_PATTERN}[\x20\x09-\x0D]+){{{max(min_words, 1) - 1}}}{WORD_PATTERN}"
     lines = F.transform(
         F.split("text", "\n"),
         lambda line, at: F.struct(
-            at.alias("line"),
-            F.xxhash64(line).alias("next"),
-            line.rlike(WORD_PATTERN).alias("full"),
-            line.rlike(long).alias("long"),
+            at.alias("line"), F.xxhash64(line).alias("next"), F.regexp_count(line, F.lit(WORD_PATTERN)).alias("words")
         ),
     )
     documents = stored(
-        df.select("key", "doc_id", F.filter(lines, lambda x: x["full"]).alias("lines")).dropDuplicates(["key"]),
+        df.select("key", "doc_id", F.filter(lines, lambda x: x["words"] > 0).alias("lines")).dropDuplicates(["key"]),
         "line-numbers",
     )
-    alone = F.size("lines") == 1
-    suffixes = documents.select("key", "doc_id", alone.alias("alone"), F.posexplode("lines").alias("place", "at")).select(
-        "key", "doc_id", "place", (F.col("alone") | F.col("at.long")).alias("counts"), F.lit(0).cast("long").alias("rank"), "at.next"
+
+    def enough(part: Column) -> Column:
+        """How many of these lines it takes to have the words; null if all are too few."""
+        none = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words"))
+        full = F.aggregate(
+            part,
+            none,
+            lambda a, x: F.when(a["words"] >= min_words, a).otherwise(
+                F.struct((a["lines"] + 1).alias("lines"), (a["words"] + x["words"]).alias("words"))
+            ),
+        )
+        return F.get(F.filter(F.array(full), lambda a: a["words"] >= min_words), F.lit(0))["lines"]
+
+    alone = F.when(F.size("lines") == 1, 1)
+    reach = F.transform(
+        "lines",
+        lambda line, at: F.struct(
+            line["next"].alias("next"),
+            F.coalesce(alone, enough(F.slice("lines", at + 1, min_words))).alias("ahead"),
+            enough(F.reverse(F.slice("lines", F.greatest(at - min_words + 1, F.lit(0)) + 1, F.least(at + 1, F.lit(min_words))))).alias("behind"),
+        ),
+    )
+    suffixes = documents.select("key", "doc_id", F.posexplode(reach).alias("place", "at")).select(
+        "key", "doc_id", "place", "at.ahead", "at.behind", F.lit(0).cast("long").alias("rank"), "at.next"
     )
     # Top bits first, as signed numbers, so that buckets rise with the hash.
     suffixes = _refined(suffixes, F.shiftright("next", 52))
-    single = _later_copies(suffixes, 1).where("counts")
     total = suffixes.count()
-    length = 1
-    while length < min_lines:
-        # The second part may overlap the first when the length wanted is no power of two.
-        step = min(length, min_lines - length)
-        later = F.lead("rank", step).over(Window.partitionBy("key").orderBy("place"))
+    runs, size = _named_runs(suffixes, 1, min_words), 1
+    while 2 * size <= min_words:
+        later = F.lead("rank", size).over(Window.partitionBy("key").orderBy("place"))
         suffixes = _refined(suffixes.withColumn("next", later), F.floor(F.col("next") * _BUCKETS / max(total, 1)))
-        length += step
-    copies = _later_copies(suffixes, min_lines).unionByName(single)
-    covered = copies.groupBy("key").agg(F.collect_set("run").alias("runs"))
+        size *= 2
+        runs = runs.unionByName(_named_runs(suffixes, size, min_words))
+    covered = _later_copies(runs).groupBy("key").agg(F.collect_set("run").alias("runs"))
     places = F.array_distinct(
         F.flatten(F.transform("runs", lambda run: F.sequence(run["place"], run["place"] + run["length"] - 1)))
     )
@@ -112,14 +140,12 @@ def repeated_lines(df: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     )
 
 
-def delete_repeated_lines(
-    df: DataFrame, doc_id: str = "doc_id", text: str = "text", min_lines: int = 2, min_words: int = 3
-) -> DataFrame:
+def delete_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 15) -> DataFrame:
     """``df`` with later copies of line runs deleted from ``text``, and ``n_lines`` and ``n_removed``.
 
-    A run of ``min_lines`` or more lines is deleted where the same lines stand
-    earlier: in a document with a smaller id, or further up in the same one. So
-    is a single line of ``min_words`` or more words, and the only line of a document.
+    A run of lines with ``min_words`` or more words in all, or a single such
+    line, is deleted where the same lines stand earlier: in a document with a
+    smaller id, or further up in the same one. So is the only line of a document.
     Lines are cut at line feeds and must be equal in every character. Lines
     without a word are no part of runs and stay; ``n_lines`` leaves them out.
 
@@ -131,7 +157,7 @@ def delete_repeated_lines(
     kept = [c for c in df.columns if c.lower() not in ("n_lines", "n_removed")]
     key = F.xxhash64(doc_id, F.coalesce(text, F.lit("")))
     source = df.select(key.alias("key"), F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    found = stored(repeated_lines(source, min_lines, min_words), "repeated-lines").select(
+    found = stored(repeated_lines(source, min_words), "repeated-lines").select(
         F.col("key").alias("_key"), F.struct("n_lines", "removed").alias("_found")
     )
     lines = F.filter(F.split(F.col(text), "\n"), lambda line, at: ~F.array_contains("_found.removed", at))

@@ -100,32 +100,39 @@ def test_removed_passages_equal_brute_force(spark, length, common):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize(("run", "long"), [(1, 3), (2, 3), (3, 12), (2, 10**6)])
-def test_deleted_lines_equal_brute_force(spark, run, long):
+@pytest.mark.parametrize("enough", [1, 3, 7, 15, 40])
+def test_deleted_lines_equal_brute_force(spark, enough):
     rows = made_up_documents(4)
-    seen, single, expected = set(), set(), set()
+    again = ["\n".join((rows[k][1] or "").split("\n")[lo:hi]) for k, lo, hi in [(20, 1, 4), (21, 0, 3), (22, 2, 9), (23, 1, 2), (20, 2, 7)]]
+    rows += [(500 + k, f"start {k}\n{text}\n\n{text}\nend", None) for k, text in enumerate(again)]
+    seen, alone, expected = set(), set(), set()
     for key, text, _ in rows:
         lines = (text or "").split("\n")
         full = [k for k, line in enumerate(lines) if words(line)]
         gone = set()
-        for k in range(len(full) - run + 1):
-            part = tuple(lines[at] for at in full[k : k + run])
-            gone.update(full[k : k + run] if part in seen else [])
-            seen.add(part)
-        for k in full:
-            counts = len(words(lines[k])) >= long or len(full) == 1
-            gone.update([k] if counts and lines[k] in single else [])
-            single.add(lines[k])
+        for k in range(len(full)):
+            parts = [tuple(lines[at] for at in full[k:end]) for end in range(k + 1, len(full) + 1)]
+            for part in parts:
+                if sum(len(words(line)) for line in part) >= enough and part in seen:
+                    gone.update(full[k : k + len(part)])
+            seen.update(parts)
+        if len(full) == 1:
+            gone.update(full if lines[full[0]] in alone else [])
+            alone.add(lines[full[0]])
         left = "\n".join(line for k, line in enumerate(lines) if k not in gone)
         expected.add((key, None if text is None else left, len(full), len(gone)))
     docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("source", "N_lines").withColumn("removed", F.lit(1))
-    found = delete_repeated_lines(docs, min_lines=run, min_words=long)
+    found = delete_repeated_lines(docs, min_words=enough)
     assert found.columns == ["doc_id", "text", "removed", "n_lines", "n_removed"]
     assert {tuple(r) for r in found.drop("removed").collect()} == expected
 
 
-def test_a_repeated_single_line_is_deleted_when_long_or_alone(spark):
-    rows = [(1, "All rights reserved.\nfirst\nNotes"), (2, "second\nAll rights reserved."), (3, "Notes\nthird"), (4, "first")]
+def test_program_code_stays_whole_and_long_passages_go(spark):
+    # Made-up program code and a made-up notice.
+    code = ["if (a) {\n  f();\n} else {\n  g();\n}\n}", "if (a) {\n  h();\n} else {\n  k();\n}\n}", "while (b) {\n  if (a) {\n  }\n}\n}"]
+    notice = "All texts of this site may be read by everyone who comes here\nbut none may be sold or sent on\nAsk us"
+    rows = [*enumerate(code), (10, f"one\n{notice}"), (11, f"{notice}\ntwo"), (12, "yes"), (13, "yes"), (14, "yes\nno")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r["doc_id"]: r["text"] for r in delete_repeated_lines(docs).collect()}
-    assert found == {1: rows[0][1], 2: "second", 3: "Notes\nthird", 4: ""}
+    assert found == dict(rows) | {11: "two", 13: ""}
+    assert delete_repeated_lines(docs.limit(0)).count() == 0
