@@ -22,6 +22,14 @@ from grootboek.llm.storage import stored
 READ = ("doc_id", "text", "source")
 
 
+# Whole texts pass through Python in the first three stages; few rows at a time keep its workers small.
+ROWS_AT_ONCE = 1000
+
+
+def few_rows_at_once(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """The columns that the stages read, and all others in one struct, where no operator's own columns replace them."""
     others = [c for c in docs.columns if c.lower() not in READ]
@@ -35,6 +43,7 @@ def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break the rules or come from a source where most do."""
+    few_rows_at_once(spark)
     measured = with_measures(packed(docs)).withColumn("base_failed", breaks_rules()).drop(*MEASURES)
     judged = judge_by_host(stored(measured, "quality-measures"), "source", "base_failed")
     return unpacked(judged.where("kept"), docs)
@@ -42,11 +51,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    few_rows_at_once(spark)
     return unpacked(keep_one_of_each(packed(docs)), docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    few_rows_at_once(spark)
     return unpacked(drop_leaking(packed(docs), spark.read.parquet(f"{folder}/benchmark.parquet")), docs)
 
 
