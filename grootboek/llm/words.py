@@ -9,6 +9,7 @@ be compared across tasks and runs.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
@@ -128,6 +129,13 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     return Words(span_hashes(data, starts, ends, lower), bounds, starts, ends, data, offsets)
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system: a Python worker lives on after its stage and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc has it
+        trim(0)
+
+
 def slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Cut a column into runs of rows with about ``max_bytes`` of text, so temporary arrays stay small."""
     _, offsets = raw_text(texts)
@@ -136,6 +144,7 @@ def slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + max_bytes, side="right")) - 1)
         yield lo, min(hi, len(texts))
         lo = hi
+    _give_back_memory()
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
