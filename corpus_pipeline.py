@@ -7,7 +7,7 @@ written as Parquet and read back, so a stage never repeats its predecessors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grootboek.llm.decontamination import drop_leaking
@@ -30,6 +30,11 @@ def few_rows_at_once(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
 
 
+def row_place() -> Column:
+    """A hash of where a row of a Parquet table stands, however its files are read."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """The columns that the stages read, and all others in one struct, where no operator's own columns replace them."""
     others = [c for c in docs.columns if c.lower() not in READ]
@@ -70,10 +75,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def sharding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Shuffle the documents into shards of equal size; copies of a document are dealt out one by one."""
-    # With the text, rows without an id are told apart as well.
-    same = [F.col("doc_id"), F.xxhash64("text")]
-    numbered = docs.withColumn("_copy", F.row_number().over(Window.partitionBy(*same).orderBy("doc_id")))
-    return shuffle_into_shards(numbered, F.struct(*same, "_copy"), SHARDS).drop("_copy")
+    # A row's place in its file tells copies apart without moving the texts once more.
+    return shuffle_into_shards(docs.withColumn("_row", row_place()), "_row", SHARDS).drop("_row")
 
 
 STAGES = [
