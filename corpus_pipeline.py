@@ -7,6 +7,7 @@ written as Parquet and read back, so a stage never repeats its predecessors.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,14 @@ def row_place() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.row_index")
 
 
+def with_row_place(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_place`` as ``_row``; rows that don't come straight from a Parquet table are written first."""
+    try:
+        return docs.withColumn("_row", row_place())
+    except AnalysisException:
+        return stored(docs, "documents").withColumn("_row", row_place())
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """The columns that the stages read, and all others in one struct, where no operator's own columns replace them."""
     others = [c for c in docs.columns if c.lower() not in READ]
@@ -76,7 +85,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def sharding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Shuffle the documents into shards of equal size; copies of a document are dealt out one by one."""
     # A row's place in its file tells copies apart without moving the texts once more.
-    return shuffle_into_shards(docs.withColumn("_row", row_place()), "_row", SHARDS).drop("_row")
+    return shuffle_into_shards(with_row_place(docs), "_row", SHARDS).drop("_row")
 
 
 STAGES = [
