@@ -4,6 +4,8 @@ The word n-grams of the items serve as seeds. Wherever a document holds one,
 the passage around it is aligned with the item by the Smith-Waterman method,
 whose score falls only a little for each changed, added or dropped word. Common
 n-grams are seeds too: edits can leave any single one as all that is intact.
+An alignment scores no more than the item's words that the passage has, so
+passages that lack too many of them are passed over first.
 
 Benchmarks are searched for in blocks of items. What is sent to the tasks is
 one block, however many items there are, and every block meets all documents.
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .words import gram_hashes, slices, split_words, within
+from .words import gram_hashes, mix, slices, split_words, within
 
 LEAK_COLUMNS = ["doc_id", "item_id", "score", "first_word", "n_words"]
 _CELLS = 1 << 21
@@ -77,6 +79,19 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     return best, end
 
 
+def words_found(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
+    """How many words of each item stand anywhere in its passage: as much as their alignment can score."""
+
+    def keys(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        pair = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+        return pair, mix(np.concatenate(parts) + mix(pair.astype(np.uint64)))
+
+    (pair, wanted), (_, given) = keys(items), keys(passages)
+    given.sort()
+    at = np.minimum(np.searchsorted(given, wanted), len(given) - 1)
+    return np.bincount(pair[given[at] == wanted], minlength=len(items))
+
+
 def _passages(words: np.ndarray, bounds: np.ndarray, block: ItemBlock, n: int) -> Iterator[tuple[int, int, int, int]]:
     """Text, item and word range of every passage that holds a seed of the item."""
     grams = gram_hashes(words, n)
@@ -113,13 +128,20 @@ def _score_texts(texts: pa.Array, block: ItemBlock, n: int, min_score: float) ->
 
     def flush() -> None:
         items = [block.words[block.bounds[i] : block.bounds[i + 1]] for _, i, _, _ in waiting]
-        scores, ends = align(items, [split.hashes[lo:hi] for _, _, lo, hi in waiting])
-        for (text, item, lo, _), words, score, end in zip(waiting, items, scores.tolist(), ends.tolist(), strict=True):
+        passages = [split.hashes[lo:hi] for _, _, lo, hi in waiting]
+        share = words_found(items, passages) / np.array([len(words) for words in items])
+        likely = np.flatnonzero(share >= min_score).tolist()
+        held = [waiting[k] for k in likely]
+        waiting.clear()
+        if not held:
+            return
+        items = [items[k] for k in likely]
+        scores, ends = align(items, [passages[k] for k in likely])
+        for (text, item, lo, _), words, score, end in zip(held, items, scores.tolist(), ends.tolist(), strict=True):
             share = score / len(words)
             if share >= min_score and share > out.get((text, item), (0,))[0]:
                 first = max(0, end - len(words)) + lo - int(split.bounds[text])
                 out[text, item] = (share, first, min(end, len(words)))
-        waiting.clear()
 
     for passage in sorted(_passages(split.hashes, split.bounds, block, n), key=lambda p: p[3] - p[2]):
         if waiting and (len(waiting) + 1) * (passage[3] - passage[2]) > _CELLS:

@@ -33,6 +33,7 @@ from .words import distinct, gram_hashes, mix, slices, split_words
 _U = np.uint64
 _SKETCH_BITS = 20
 _CHUNK = 1 << 14
+_LONG = 2000
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -184,9 +185,20 @@ def _can_reach(a: str, b: str, percent: int) -> Column:
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets have an intersection of ``percent`` of their union."""
-    first = sets.select(F.col("signature").alias("a"), F.col("size").alias("size_a"), F.col("shingles").alias("set_a"))
-    second = sets.select(F.col("signature").alias("b"), F.col("size").alias("size_b"), F.col("shingles").alias("set_b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
+    first, second = (
+        sets.select(
+            F.col("signature").alias(x),
+            F.col("size").alias(f"size_{x}"),
+            F.col("shingles").alias(f"set_{x}"),
+            F.col("long_shingles").alias(f"long_{x}"),
+        )
+        for x in ("a", "b")
+    )
+    # Long sets have whole hashes; sets that are similar enough have at least one kind in common.
+    shared = F.coalesce(
+        F.when(F.col("long_a").isNotNull() & F.col("long_b").isNotNull(), F.size(F.array_intersect("long_a", "long_b"))),
+        F.when(F.col("set_a").isNotNull() & F.col("set_b").isNotNull(), F.size(F.array_intersect("set_a", "set_b"))),
+    )
     return (
         pairs.join(first, "a")
         .join(second, "b")
@@ -265,9 +277,9 @@ def link_near_duplicates(
     an id share their component if their texts are alike. An empty table gives
     an empty table.
 
-    Sets are told apart by 64-bit signatures, and overlaps are counted on
-    32-bit shingle hashes: for sets of 500 that miscounts one pair in a million
-    by one shingle.
+    Sets are told apart by 64-bit signatures. Overlaps are counted on 32-bit
+    shingle hashes, and on 64-bit ones for sets of 2,000 shingles or more: that
+    miscounts one pair in a thousand by one shingle at most.
     """
     source = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     measured = stored(
@@ -300,17 +312,22 @@ def link_near_duplicates(
             for batch in batches:
                 for lo, hi in slices(batch.column(0)):
                     sets = [s for s in shingle_sets(batch.column(0)[lo:hi], n) if len(s)]
+                    short = [
+                        (s & _U(0xFFFFFFFF)).astype(np.uint32).view(np.int32) if len(s) * percent <= _LONG * 100 else None
+                        for s in sets
+                    ]
                     columns = [
                         pa.array([_signature(s) for s in sets], pa.int64()),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([(s & _U(0xFFFFFFFF)).astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32())),
+                        pa.array(short, pa.list_(pa.int32())),
+                        pa.array([s.view(np.int64) if len(s) >= _LONG else None for s in sets], pa.list_(pa.int64())),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, names=["signature", "size", "shingles"])
+                    yield pa.RecordBatch.from_arrays(columns, names=["signature", "size", "shingles", "long_shingles"])
 
         sets = stored(
             source.join(wanted, "doc_id", "left_semi")
             .select("text")
-            .mapInArrow(sets_of, "signature bigint, size bigint, shingles array<int>"),
+            .mapInArrow(sets_of, "signature bigint, size bigint, shingles array<int>, long_shingles array<bigint>"),
             "sets",
             folder,
         )

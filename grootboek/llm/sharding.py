@@ -12,11 +12,15 @@ from __future__ import annotations
 import json
 import math
 import random
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+_MOST_PARTS = 1024
+
+
 def _log_choose(n: int, k: int) -> float:
     return math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
 
@@ -72,13 +76,20 @@ def even_sizes(total: int, parts: int) -> list[int]:
     return [total // parts + (k < total % parts) for k in range(parts)]
 
 
+def _parts(rows: int, rows_at_once: int, fewest: int, most: int) -> int:
+    """A power of two of parts with ``rows_at_once`` rows or less, within limits."""
+    parts = fewest
+    while parts * rows_at_once < rows and parts * 2 <= most:
+        parts *= 2
+    return parts
+
+
 def shuffle_into_shards(
     df: DataFrame,
     key: str | Column,
     shards: int,
     seed: int = 0,
-    blocks: int = 128,
-    pieces: int = 8,
+    rows_at_once: int = 500_000,
 ) -> DataFrame:
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (0, 1, ... within the shard) to every row.
 
@@ -89,20 +100,28 @@ def shuffle_into_shards(
     An empty table gives an empty table. Columns called ``shard`` or ``slot``
     are replaced.
 
-    ``blocks`` times ``shards * pieces`` counts are drawn on the driver and
-    broadcast (24,576 at the defaults for 24 shards), at any size of the table.
+    Blocks and pieces hold about ``rows_at_once`` rows, so their number grows
+    with the table, up to 1024 of each. The driver draws a count for each block
+    and piece and sends them to the tasks: a million numbers at most, unless
+    there are more than 128 shards, of which each has 8 pieces.
     """
     key = F.col(key) if isinstance(key, str) else key
     df = df.drop("shard", "slot")
     own = set(map(str.lower, df.columns))
     block, order, rank, part, cuts = (_unused(own, n) for n in ("_block", "_order", "_rank", "_part", "_cuts"))
-    block_of = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(blocks)).cast("int")
-
-    counts = dict(df.groupBy(block_of.alias(block)).count().collect())
-    total = sum(counts.values())
+    hashed = F.xxhash64(key, F.lit(seed))
+
+    finest = dict(df.groupBy(F.pmod(hashed, F.lit(_MOST_PARTS)).cast("int")).count().collect())
+    total = sum(finest.values())
+    blocks = _parts(total, rows_at_once, 128, _MOST_PARTS)
+    pieces = _parts(total // shards, rows_at_once, 8, _MOST_PARTS // shards)
+    block_of = F.pmod(hashed, F.lit(blocks)).cast("int")
+    counts = Counter()
+    for k, n in finest.items():
+        counts[k % blocks] += n
     shard_sizes = even_sizes(total, shards)
     piece_sizes = [n for size in shard_sizes for n in even_sizes(size, pieces)]
-    matrix = communication_matrix([counts.get(b, 0) for b in range(blocks)], piece_sizes, seed)
+    matrix = communication_matrix([counts[b] for b in range(blocks)], piece_sizes, seed)
     ends = [[sum(row[: k + 1]) for k in range(len(row))] for row in matrix]
     starts = [sum(piece_sizes[k - k % pieces : k]) for k in range(len(piece_sizes))]
 

@@ -8,7 +8,8 @@ read without decoding what stands before it, at little more than the entropy of
 the id lengths.
 
 The files are Parquet tables with one row per block of documents, in document
-order, so they can lie in any store that Spark reaches.
+order, so they can lie in any store that Spark reaches. Their pages are not
+compressed: a range of tokens is cut from a block's bytes as they are.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from .words import distinct, raw_text, slices, span_hashes
 
 _DIRECTORY_BITS = 512
+_ROW_GROUP = 1 << 24
 _WHITE = " \t\n\v\f\r"
 _SPACE = np.isin(np.arange(256), list(_WHITE.encode()))
 _LETTER_OR_DIGIT = np.array([k < 128 and chr(k).isalnum() for k in range(256)])
@@ -183,7 +185,7 @@ class TextEncoder:
 # One encoder per worker process, so that later tasks know the words of earlier ones.
 _ENCODERS: dict[tuple[str, int], TextEncoder] = {}
 _BLOCKS = (
-    "part int, block int, doc_id array<bigint>, n_tokens array<bigint>, "
+    "part int, block int, tokens bigint, doc_id array<bigint>, n_tokens array<bigint>, "
     "levels array<binary>, marks array<binary>, directories array<binary>"
 )
 
@@ -206,9 +208,10 @@ def write_token_files(
             for lo, hi in slices(batch.column(1), 1 << 22):
                 ids, sizes = encoder.encode(batch.column(1)[lo:hi])
                 codes = DirectCodes.of(ids)
-                row = [part, block, batch.column(0)[lo:hi].to_pylist(), sizes, codes.levels, codes.marks, codes.directories]
-                types = [pa.int32(), pa.int32(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.binary())] * 3]
-                names = ["part", "block", "doc_id", "n_tokens", "levels", "marks", "directories"]
+                keys = batch.column(0)[lo:hi].to_pylist()
+                row = [part, block, len(ids), keys, sizes, codes.levels, codes.marks, codes.directories]
+                types = [pa.int32(), pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.binary())] * 3]
+                names = ["part", "block", "tokens", "doc_id", "n_tokens", "levels", "marks", "directories"]
                 columns = [pa.array([value], kind) for value, kind in zip(row, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
                 block += 1
@@ -218,11 +221,59 @@ def write_token_files(
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(encode, _BLOCKS)
-        .write.option("compression", "zstd")
+        .write.option("compression", "none")
+        .option("parquet.block.size", _ROW_GROUP)
         .parquet(path)
     )
 
 
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """Rows ``part, block, tokens, start``: how many ids each block has, and how many stand before it."""
+    sizes = blocks.select("part", "block", "tokens")
+    # Few rows per part first, so that no task has to order all blocks.
+    parts = sizes.groupBy("part").agg(F.sum("tokens").alias("all"))
+    offsets = parts.select("part", (F.sum("all").over(Window.orderBy("part")) - F.col("all")).alias("offset"))
+    running = F.sum("tokens").over(Window.partitionBy("part").orderBy("block")) - F.col("tokens")
+    starts = sizes.withColumn("within", running).join(offsets, "part")
+    return starts.select("part", "block", "tokens", (F.col("offset") + F.col("within")).alias("start"))
+
+
+def read_tokens(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """The ids from position ``start`` up to ``stop`` of the whole corpus, as rows ``start, ids``.
+
+    Each row holds the ids of one block, from its own ``start`` on. Only files
+    and row groups that hold such blocks are read, and only the range itself is
+    decoded. Positions beyond the last token give nothing.
+    """
+    blocks = spark.read.schema(_BLOCKS).parquet(path)
+    starts = _block_starts(blocks).where((F.col("start") < stop) & (F.col("start") + F.col("tokens") > start))
+    place = F.struct("part", "block")
+    first, last = starts.agg(F.min(place), F.max(place)).first() if start < stop else (None, None)
+    if first is None:
+        return spark.createDataFrame([], "start bigint, ids array<bigint>")
+    held = blocks.where(F.col("part").between(first["part"], last["part"]))
+    if first["part"] == last["part"]:
+        held = held.where(F.col("block").between(first["block"], last["block"]))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                codes = DirectCodes(row["levels"], row["marks"], row["directories"])
+                lo, hi = max(start - row["start"], 0), min(stop - row["start"], row["tokens"])
+                columns = [[row["start"] + lo], [codes.read(lo, hi)]]
+                types = pa.int64(), pa.list_(pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["start", "ids"]
+                )
+
+    return (
+        held.drop("tokens")
+        .join(starts, ["part", "block"])
+        .select("start", "tokens", "levels", "marks", "directories")
+        .mapInArrow(decode, "start bigint, ids array<bigint>")
+    )
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Rows ``doc_id, start, n_tokens, ids_crc32`` for every document in the files.
 
@@ -230,14 +281,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     checksum of the document's ids as little-endian unsigned 32-bit integers.
     """
     blocks = spark.read.schema(_BLOCKS).parquet(path)
-    tokens = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda total, n: total + n)
-    sizes = blocks.select("part", "block", tokens.alias("tokens"))
-    # Few rows per part first, so that no task has to order all blocks.
-    parts = sizes.groupBy("part").agg(F.sum("tokens").alias("tokens"))
-    offsets = parts.select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("offset"))
-    running = F.sum("tokens").over(Window.partitionBy("part").orderBy("block")) - F.col("tokens")
-    starts = sizes.withColumn("within", running).join(offsets, "part")
-    starts = starts.select("part", "block", (F.col("offset") + F.col("within")).alias("start"))
+    starts = _block_starts(blocks).select("part", "block", "start")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -136,3 +136,21 @@ def test_program_code_stays_whole_and_long_passages_go(spark):
     found = {r["doc_id"]: r["text"] for r in delete_repeated_lines(docs).collect()}
     assert found == dict(rows) | {11: "two", 13: ""}
     assert delete_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_long_documents_at_the_threshold(spark):
+    def document(own: str, shared: int, size: int) -> str:
+        return " ".join([f"{own[0]}{k}" for k in range(shared)] + [f"{own}x{k}" for k in range(size - shared)])
+
+    rows = [
+        # 2000 shared shingles of 2500 link; 1999 of 2501 do not.
+        (1, document("a", 2254, 2254), "s"),
+        (2, document("ab", 2004, 2254), "s"),
+        (3, document("ac", 2003, 2254), "s"),
+        # Sets of 1900 and 2300 shingles: 1867 shared ones link, 1866 do not.
+        (4, document("d", 1904, 1904), "s"),
+        (5, document("de", 1871, 2304), "s"),
+        (6, document("df", 1870, 2304), "s"),
+    ]
+    found = {r["doc_id"]: r["component_id"] for r in link_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6}

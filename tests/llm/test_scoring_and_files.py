@@ -12,10 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from grootboek.llm.decontamination import drop_leaking, find_leaks
+from grootboek.llm.decontamination import align, drop_leaking, find_leaks, words_found
 from grootboek.llm.host_quality import breaks_rules, judge_by_host, with_measures
 from grootboek.llm.suffix_tree_lm import byte_stream, score_documents, train_suffix_tree
-from grootboek.llm.token_codes import DirectCodes, TextEncoder, read_token_files, write_token_files
+from grootboek.llm.token_codes import DirectCodes, TextEncoder, read_token_files, read_tokens, write_token_files
 from grootboek.llm.url_filter import UrlRule, judge_urls
 from grootboek.llm.words import split_words
 from tests.llm.texts import SCHEMA, made_up_documents, words
@@ -125,6 +125,37 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch_dir):
         start += len(own)
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_a_range_of_tokens_is_read_from_the_files(spark, scratch_dir, partitions):
+    rows = made_up_documents(12)
+    # A text of some MB fills a block of its own.
+    rows += [(1000 + k, f"{k} long text, " * 400_000, "s") for k in range(3)]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = os.path.join(scratch_dir, "tokens")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        write_token_files(spark.createDataFrame(rows, SCHEMA), folder, file)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    ids, _ = TextEncoder(file, 0).encode(pa.array([text for _, text, _ in rows]))
+    end = len(ids)
+    for start, stop in [(0, 1), (0, end), (700, 900), (end - 3, end + 5), (end // 2, end // 2 + 10), (5, 5), (end, end + 9)]:
+        found = sorted(read_tokens(spark, folder, start, stop).collect())
+        assert sum((r["ids"] for r in found), []) == ids[start:stop].tolist()
+        at = start
+        for r in found:
+            assert r["start"] == at
+            at += len(r["ids"])
+
+
+def test_no_tokens_in_the_files_of_an_empty_table(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "tokens")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(spark.createDataFrame([], SCHEMA), folder, file)
+    assert read_token_files(spark, folder).count() == 0
+    assert read_tokens(spark, folder, 0, 10).count() == 0
+
+
 def test_measures_equal_a_plain_count(spark):
     rows = [*made_up_documents(7), (900, "a b\n\na b\n a b\n#|x", "h"), (901, "p q r s t u v w " * 3 + "z", "h")]
     for r in with_measures(spark.createDataFrame(rows, SCHEMA)).collect():
@@ -167,6 +198,15 @@ def test_edited_benchmark_copies_are_found_and_other_documents_left_alone(spark)
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_no_alignment_scores_more_than_the_words_found():
+    rng = np.random.default_rng(5)
+    items = [rng.integers(0, 12, rng.integers(3, 20)).astype(np.uint64) for _ in range(300)]
+    passages = [rng.integers(0, 30, rng.integers(1, 40)).astype(np.uint64) for _ in range(300)]
+    found = words_found(items, passages)
+    assert found.tolist() == [sum(w in set(b.tolist()) for w in a.tolist()) for a, b in zip(items, passages, strict=True)]
+    assert (align(items, passages)[0] <= found).all()
+
+
 @pytest.mark.parametrize("first", range(4))
 def test_a_copy_with_every_fourth_word_changed_is_found(spark, first):
     for size in (16, 31, 59):

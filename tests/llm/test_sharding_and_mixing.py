@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,20 @@ def test_shards_differ_by_one_row_and_slots_have_no_gaps(spark):
     assert shuffle_into_shards(docs.limit(0), "doc_id", 7).count() == 0
 
 
+def test_large_tables_are_dealt_in_more_blocks(spark):
+    docs = spark.range(5000).withColumnRenamed("id", "doc_id")
+    slots = defaultdict(list)
+    # 5000 rows, 20 at a time: 256 blocks and 64 pieces of each of four shards.
+    for r in shuffle_into_shards(docs, "doc_id", 4, rows_at_once=20).collect():
+        slots[r["shard"]].append((r["slot"], r["doc_id"]))
+    assert sorted(slots) == [0, 1, 2, 3]
+    assert all(sorted(slot for slot, _ in s) == list(range(1250)) for s in slots.values())
+    assert len({key for s in slots.values() for _, key in s}) == 5000
+    # Ids and slots are independent: their correlation has a standard error of 0.03.
+    for s in slots.values():
+        assert abs(np.corrcoef(np.array(s).T)[0, 1]) < 0.12
+
+
 def test_copies_of_a_document_are_dealt_out_one_by_one(spark):
     rows = [(k, f"text {k}", "s") for k in range(400) for _ in range(3)] + [(None, f"text {k}", "s") for k in range(300)]
     docs = spark.createDataFrame(rows, SCHEMA)
