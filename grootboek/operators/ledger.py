@@ -16,6 +16,18 @@ from grootboek.config import PAGE_SIZE
 from grootboek.schemas import LEDGER, change_time, conform
 
 TXN_KEY = ["ledger_id", "trans_id"]
+PAGE_COLUMNS = [
+    "ledger_id",
+    "position",
+    "trans_id",
+    "line_no",
+    "txn_date",
+    "party",
+    "amount",
+    "financial_type",
+    "category",
+    "group_name",
+]
 
 
 def current_ledger(log: DataFrame) -> DataFrame:
@@ -96,18 +108,7 @@ def ledger_page(
     first = page * page_size + 1
     last = first + page_size - 1
     numbered = current.withColumn("position", F.row_number().over(w).cast("int"))
-    return numbered.filter(F.col("position") <= last).filter(F.col("position") >= first).select(
-        "ledger_id",
-        "position",
-        "trans_id",
-        "line_no",
-        "txn_date",
-        "party",
-        "amount",
-        "financial_type",
-        "category",
-        "group_name",
-    )
+    return numbered.filter(F.col("position") <= last).filter(F.col("position") >= first).select(*PAGE_COLUMNS)
 
 
 def search_ledger(

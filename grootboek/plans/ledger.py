@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grootboek.config import PAGE_SIZE
 from grootboek.operators import categories as C
 from grootboek.operators import ledger as L
 from grootboek.plans.reports import CURRENT_ROWS_CTE, DEFAULT_YEAR, current
-from grootboek.session import materialise
-from grootboek.sources import store, tables
+from grootboek.session import materialise, work_folder
+from grootboek.sources import browsing, by_transaction, store, tables
 
+DEEP_PAGE = 20
+LATER_DAYS = 30
 DEFAULT_SEARCH_TEXT = "Supermarkt"
 DEFAULT_MIN_AMOUNT = Decimal("10.00")
 DEFAULT_MAX_AMOUNT = Decimal("100.00")
@@ -31,6 +35,37 @@ def materialise_current_ledger(spark: SparkSession, folder: str, out_path: str)
     return store.write_partitioned(cur, out_path, ["txn_year"], ["ledger_id", "trans_id"])
 
 
+def current_ledger_by_transaction(spark: SparkSession, folder: str, days: int = LATER_DAYS) -> DataFrame:
+    """The current ledger, with versions older than the log's last ``days`` days stored by transaction.
+
+    Those are resolved without a shuffle; later ones are joined with them."""
+    log = tables.ledger_log(spark, folder)
+    start = F.col("ts_changed") >= log.agg(F.max("ts_changed")).first()[0] - dt.timedelta(days=days)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = by_transaction.write_by_transaction(log.where(~start), "log", buckets, work_folder(spark, "log-by-transaction"))
+    return by_transaction.current_with_later(spark.table(table), log.where(start))
+
+
+def deep_ledger_page(spark: SparkSession, folder: str, page: int = DEEP_PAGE) -> DataFrame:
+    """A page far down each ledger, from a stored ledger of which only the months on the page are read."""
+    path = work_folder(spark, "browsable-ledger")
+    browsing.write_browsable(current(spark, folder), path)
+    return browsing.read_page(spark, path, page)
+
+
+def search_stored_ledger(
+    spark: SparkSession,
+    folder: str,
+    text: str = DEFAULT_SEARCH_TEXT,
+    min_amount: Decimal | None = DEFAULT_MIN_AMOUNT,
+    max_amount: Decimal | None = DEFAULT_MAX_AMOUNT,
+) -> DataFrame:
+    """The rows of ``search_ledger``, from a stored ledger of which only files that can hold the text are read."""
+    path = work_folder(spark, "browsable-ledger")
+    browsing.write_browsable(current(spark, folder), path)
+    return browsing.search(spark, path, text, min_amount=min_amount, max_amount=max_amount)
+
+
 def current_ledger_year(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     return L.year_slice(current(spark, folder), year)
 
@@ -115,6 +150,13 @@ _IN_Y = f"txn_date >= DATE '{Y}-01-01' AND txn_date < DATE '{Y + 1}-01-01'"
 
 CURRENT_LEDGER_SQL = "WITH " + CURRENT_ROWS_CTE + "\nSELECT * FROM current_rows"
 
+DEEP_LEDGER_PAGE_SQL = "WITH " + CURRENT_ROWS_CTE + f""",
+n AS (SELECT *, row_number() OVER (PARTITION BY ledger_id ORDER BY txn_date DESC, trans_id, line_no) AS pos
+      FROM current_rows)
+SELECT ledger_id, CAST(pos AS INT) AS position, trans_id, line_no, txn_date, party, amount, financial_type,
+       category, group_name
+FROM n WHERE pos BETWEEN {DEEP_PAGE * PAGE_SIZE + 1} AND {(DEEP_PAGE + 1) * PAGE_SIZE}"""
+
 CURRENT_LEDGER_YEAR_SQL = "WITH " + CURRENT_ROWS_CTE + f"\nSELECT * FROM current_rows WHERE {_IN_Y}"
 
 DUPLICATE_TRANSACTIONS_SQL = "WITH " + CURRENT_ROWS_CTE + f""",

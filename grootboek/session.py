@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return configured
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one job's stored tables, under the shared checkpoint folder."""
+    base = checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for the tables that this job stores")
+    return f"{base.rstrip('/')}/{name}-{os.urandom(8).hex()}"
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers and cut its lineage.
 

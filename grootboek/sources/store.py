@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from grootboek.schemas import LEDGER
 
 _LIST = "_commits"
+_BATCH = "batch "
 
 
 class ConflictError(RuntimeError):
@@ -137,16 +138,24 @@ def append_batch(df: DataFrame, log_root: str, batch_id: str) -> int:
     """
     log_root = log_root.rstrip("/")
     rows = df.withColumn("batch_id", F.lit(batch_id)).select(*LEDGER.fieldNames())
-    return commit(df.sparkSession, log_root, write_part(rows, log_root, f"batch {batch_id}"))
+    return commit(df.sparkSession, log_root, write_part(rows, log_root, f"{_BATCH}{batch_id}"))
 
 
-def read_log(spark: SparkSession, log_root: str) -> DataFrame:
-    """The ledger log written by ``append_batch``."""
-    log_root = log_root.rstrip("/")
-    folders = [folder for name, folder in committed(spark, log_root).items() if name.startswith("batch ")]
-    if not folders:
-        return spark.createDataFrame([], LEDGER)
-    return spark.read.schema(LEDGER).parquet(*[f"{log_root}/{folder}" for folder in folders])
+def batch_of(part: str) -> str | None:
+    """The id of the batch that a part of the ledger log holds; None for parts of other tables."""
+    return part.removeprefix(_BATCH) if part.startswith(_BATCH) else None
+
+
+def read_parts(spark: SparkSession, log_root: str, parts: dict[str, str], names: list[str]) -> DataFrame:
+    """The log rows of some parts of a commit."""
+    folders = [f"{log_root.rstrip('/')}/{parts[name]}" for name in names if batch_of(name) is not None]
+    return spark.read.schema(LEDGER).parquet(*folders) if folders else spark.createDataFrame([], LEDGER)
+
+
+def read_log(spark: SparkSession, log_root: str, number: int | None = None) -> DataFrame:
+    """The ledger log written by ``append_batch``, as commit ``number`` (by default the newest) has it."""
+    parts = committed(spark, log_root.rstrip("/"), number)
+    return read_parts(spark, log_root, parts, list(parts))
 
 
 def write_side_output(df: DataFrame, path: str) -> str:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grootboek.schemas import LEDGER, LEDGER_COLUMNS
+from grootboek.session import work_folder
 from grootboek.sources.store import list_dirs
-from grootboek.streaming.current_ledger import log_stream, run_until_caught_up, work_folder
+from grootboek.streaming.current_ledger import log_stream, run_until_caught_up
 
 
 def collect_arrivals(

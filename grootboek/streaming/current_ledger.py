@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grootboek.schemas import LEDGER, LEDGER_COLUMNS
-from grootboek.session import checkpoint_dir
+from grootboek.session import work_folder
 from grootboek.sources.store import exists, is_file, list_dirs
 
 
@@ -106,14 +106,6 @@ def read_current_ledger(spark: SparkSession, out_root: str) -> DataFrame:
     return newest_versions(written).select(*LEDGER_COLUMNS)
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one stream's output and checkpoint, under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder to run streaming jobs")
-    return f"{base.rstrip('/')}/{name}-{os.urandom(8).hex()}"
-
-
 def current_ledger_stream(spark: SparkSession, log_path: str) -> DataFrame:
     """Run the stream over the log until it has caught up and return the
     current ledger it maintains."""
