@@ -12,7 +12,8 @@ then worked through by the relations between sets:
   are skipped as a block, and only pairs across groups are still compared.
 
 So a group of thousands of near copies costs a few comparisons per member, not
-one for every pair.
+one for every pair. Whole sets are only sent to pairs that a small sketch of
+both sets leaves in question.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -53,28 +55,46 @@ def _signature(shingles: np.ndarray) -> int:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls into each of 2 to 4 places per shingle."""
+    places = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & _U(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """At least so many shingles are in only one of the two sets with these sketches."""
+    x, y = (np.frombuffer(s, dtype=np.uint64) for s in (a, b))
+    width = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(s.reshape(-1, width)) for s in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> _U(64 - _SKETCH_BITS)).astype(np.int64)
 
 
 def _measure(n: int):
-    """Per text its set size and signature, and per task how many sets hold a shingle of each hash bucket."""
+    """Per text its set size, signature and sketch, and per task how many sets hold a shingle of each hash bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = np.zeros(1 << _SKETCH_BITS, dtype=np.uint32)
-        names = ["doc_id", "n_shingles", "signature", "chunk", "load"]
+        names = ["doc_id", "n_shingles", "signature", "sketch", "chunk", "load"]
         for batch in batches:
             for lo, hi in slices(batch.column(1)):
                 sets = list(shingle_sets(batch.column(1)[lo:hi], n))
                 np.add.at(load, _bucket(np.concatenate(sets)), 1)
                 sizes = pa.array([len(s) for s in sets], pa.int64())
                 signatures = pa.array([_signature(s) if len(s) else None for s in sets], pa.int64())
+                sketches = pa.array([sketch(s) if len(s) else None for s in sets], pa.binary())
                 none = pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], sizes, signatures, *none], names=names)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[lo:hi], sizes, signatures, sketches, *none], names=names
+                )
         chunks = load.reshape(-1, _CHUNK)
         held = np.flatnonzero(chunks.any(axis=1))
         if len(held):
-            none = [pa.nulls(len(held), pa.int64())] * 3
+            none = [*[pa.nulls(len(held), pa.int64())] * 3, pa.nulls(len(held), pa.binary())]
             data = pa.array([chunks[k].tobytes() for k in held], pa.binary())
             yield pa.RecordBatch.from_arrays([*none, pa.array(held, pa.int32()), data], names=names)
 
@@ -183,6 +203,22 @@ def _can_reach(a: str, b: str, percent: int) -> Column:
     return left * (100 + percent) >= (size_a + size_b) * percent
 
 
+def _in_question(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that can be similar enough by the sketches of their sets."""
+
+    @F.pandas_udf("long")
+    def apart(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(x, y) for x, y in zip(a, b, strict=True)], dtype="int64")
+
+    first, second = (sketches.toDF(x, f"size_{x}", f"sketch_{x}") for x in ("a", "b"))
+    return (
+        pairs.join(first, "a")
+        .join(second, "b")
+        .where(apart("sketch_a", "sketch_b") * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
+        .select("a", "b")
+    )
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets have an intersection of ``percent`` of their union."""
     first, second = (
@@ -282,17 +318,37 @@ def link_near_duplicates(
     miscounts one pair in a thousand by one shingle at most.
     """
     source = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    measured = stored(
-        source.mapInArrow(_measure(n), "doc_id bigint, n_shingles bigint, signature bigint, chunk int, load binary"),
-        "join-measures",
-    )
-    documents = measured.where(F.col("chunk").isNull()).select("doc_id", "n_shingles", "signature")
-    chunks = measured.where(F.col("chunk").isNotNull()).select("chunk", "load")
-    load = np.zeros(1 << _SKETCH_BITS, dtype=np.uint32)
-    for row in chunks.repartition("chunk").mapInArrow(_sum_chunks, "chunk int, load binary").collect():
-        load[row["chunk"] * _CHUNK : (row["chunk"] + 1) * _CHUNK] = np.frombuffer(row["load"], dtype=np.uint32)
+
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in slices(batch.column(0)):
+                sets = [s for s in shingle_sets(batch.column(0)[lo:hi], n) if len(s)]
+                short = [
+                    (s & _U(0xFFFFFFFF)).astype(np.uint32).view(np.int32) if len(s) * percent <= _LONG * 100 else None
+                    for s in sets
+                ]
+                columns = [
+                    pa.array([_signature(s) for s in sets], pa.int64()),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(short, pa.list_(pa.int32())),
+                    pa.array([s.view(np.int64) if len(s) >= _LONG else None for s in sets], pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["signature", "size", "shingles", "long_shingles"])
 
     with working_folder(df.sparkSession, "similarity-join") as folder:
+        measured = stored(
+            source.mapInArrow(
+                _measure(n), "doc_id bigint, n_shingles bigint, signature bigint, sketch binary, chunk int, load binary"
+            ),
+            "measures",
+            folder,
+        )
+        documents = measured.where(F.col("chunk").isNull()).select("doc_id", "n_shingles", "signature")
+        chunks = measured.where(F.col("chunk").isNotNull()).select("chunk", "load")
+        load = np.zeros(1 << _SKETCH_BITS, dtype=np.uint32)
+        for row in chunks.repartition("chunk").mapInArrow(_sum_chunks, "chunk int, load binary").collect():
+            load[row["chunk"] * _CHUNK : (row["chunk"] + 1) * _CHUNK] = np.frombuffer(row["load"], dtype=np.uint32)
+
         shingles = documents.agg(F.sum("n_shingles")).first()[0] or 0
         buckets = max(16, shingles * (100 - percent) // 100 // 500_000)
         postings = stored(
@@ -300,46 +356,38 @@ def link_near_duplicates(
             "postings",
             folder,
         )
-
-        wanted = (
-            documents.groupBy("signature")
-            .agg(F.min("doc_id").alias("doc_id"))
+        sketches = stored(
+            measured.where(F.col("signature").isNotNull())
             .join(postings.select("signature").distinct(), "signature", "left_semi")
-            .select("doc_id")
-        )
-
-        def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for lo, hi in slices(batch.column(0)):
-                    sets = [s for s in shingle_sets(batch.column(0)[lo:hi], n) if len(s)]
-                    short = [
-                        (s & _U(0xFFFFFFFF)).astype(np.uint32).view(np.int32) if len(s) * percent <= _LONG * 100 else None
-                        for s in sets
-                    ]
-                    columns = [
-                        pa.array([_signature(s) for s in sets], pa.int64()),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(short, pa.list_(pa.int32())),
-                        pa.array([s.view(np.int64) if len(s) >= _LONG else None for s in sets], pa.list_(pa.int64())),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, names=["signature", "size", "shingles", "long_shingles"])
-
-        sets = stored(
-            source.join(wanted, "doc_id", "left_semi")
-            .select("text")
-            .mapInArrow(sets_of, "signature bigint, size bigint, shingles array<int>, long_shingles array<bigint>"),
-            "sets",
+            .select("signature", "n_shingles", "sketch")
+            .dropDuplicates(["signature"]),
+            "sketches",
             folder,
         )
-        near = stored(_similar(_neighbour_pairs(postings, percent, reach), sets, percent), "links", folder)
+
+        def similar(pairs: DataFrame, name: str) -> DataFrame:
+            """The similar ones of some pairs; only sets that are still in question are made again and sent on."""
+            pairs = stored(_in_question(pairs, sketches, percent), f"{name}-pairs", folder)
+            asked = pairs.select(F.explode(F.array("a", "b")).alias("signature")).distinct()
+            wanted = documents.join(asked, "signature", "left_semi").groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
+            sets = stored(
+                source.join(wanted.select("doc_id"), "doc_id", "left_semi")
+                .select("text")
+                .mapInArrow(sets_of, "signature bigint, size bigint, shingles array<int>, long_shingles array<bigint>"),
+                f"{name}-sets",
+                folder,
+            )
+            return stored(_similar(pairs, sets, percent), f"{name}-links", folder)
+
+        near = similar(_neighbour_pairs(postings, percent, reach), "near")
         groups = stored(connected_components(near), "groups", folder)
-        far = _similar(_cross_pairs(postings, groups, percent, folder), sets, percent)
+        far = similar(_cross_pairs(postings, groups, percent, folder), "far")
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(far))
+        member = documents.join(groups, F.col("signature") == F.col("node"), "left").select(
+            "doc_id", "n_shingles", F.coalesce("root", "signature").alias("group")
+        )
+        member = stored(member, "join-members")
 
-    member = documents.join(groups, F.col("signature") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "signature").alias("group")
-    )
-    member = stored(member, "join-members")
     smallest = member.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return member.join(smallest, "group", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

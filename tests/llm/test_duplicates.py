@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from grootboek.llm import jaccard_join
 from grootboek.llm.components import connected_components
 from grootboek.llm.fm_index import FMIndex
-from grootboek.llm.jaccard_join import keep_one_of_each, link_near_duplicates
+from grootboek.llm.jaccard_join import keep_one_of_each, least_difference, link_near_duplicates, sketch
 from grootboek.llm.line_dedup import delete_repeated_lines
 from grootboek.llm.substring_dedup import remove_repeated_passages
 from tests.llm.texts import SCHEMA, made_up_documents, words
@@ -53,6 +54,32 @@ def test_one_document_of_each_group_stays(spark):
     assert keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_whole_sets_are_stored_for_likely_pairs_only(spark, monkeypatch):
+    stored, held = jaccard_join.stored, []
+
+    def counted(df, *args):
+        table = stored(df, *args)
+        held.append(table.count() if "shingles" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    shared = " ".join(f"s{k}" for k in range(80))
+    texts = [" ".join([*(f"{x}{k}" for k in range(80)), shared]) for x in "abcdef"]
+    docs = spark.createDataFrame([(k, t, "s") for k, t in enumerate([*texts, texts[0] + " end"])], SCHEMA)
+    links = {r["doc_id"]: r["component_id"] for r in link_near_duplicates(docs).collect()}
+    assert links == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 0}
+    assert sum(held) == 2
+
+
+def test_sketches_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    for size in (1, 31, 32, 33, 500, 5000):
+        for new in (0, 1, size // 9, size):
+            a = rng.integers(0, 2**64, size + new, dtype=np.uint64)
+            least = least_difference(sketch(a[:size]), sketch(a[new:]))
+            assert new / 2 < least <= 2 * new or new < 10 and least <= 2 * new
+
+
 def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     a, b = " ".join(f"a{k}" for k in range(30)), " ".join(f"b{k}" for k in range(30))
     rows = [(1, a, "s"), (1, a, "s"), (2, a, "s"), (2, b, "s"), (3, None, "s"), (4, None, "s"), (None, b + " end", "s")]
