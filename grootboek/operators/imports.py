@@ -62,8 +62,11 @@ def mark_repeats(new_rows: DataFrame, current: DataFrame) -> DataFrame:
         "_file", F.row_number().over(over_files)
     )
     repeats = F.when(F.col("_stored") >= F.col("_k"), "ledger").when(F.col("_file") > 1, "file")
+    # All lines of a payment agree in these, so payments that no new row can repeat need not be added up.
+    asked = [c for c in PAYMENT if c != "amount"]
+    alike = current.join(new_rows.select(*asked).distinct(), asked, "left_semi")
     return (
-        numbered.join(stored_payments(current), PAYMENT, "left")
+        numbered.join(stored_payments(alike), PAYMENT, "left")
         .withColumn("repeats", repeats)
         .select(*new_rows.columns, "repeats")
     )

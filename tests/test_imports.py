@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import os
 from decimal import Decimal
@@ -70,6 +71,25 @@ def test_repeated_payments_match_sql(spark, folder):
     assert unseen.select("ledger_id", "trans_id").distinct().count() == unseen.count()
 
 
+def test_only_payments_like_new_ones_are_added_up(spark, monkeypatch):
+    day, other = dt.date(2026, 1, 2), dt.date(2026, 1, 3)
+    line = "ledger_id string, txn_date date, party string, financial_type string, amount decimal(18,2)"
+    lines = [("l", day, "Bakker", "debet", Decimal(k), "t") for k in (1, 2)]  # one payment of 3, split
+    lines += [("l", other, "Bakker", "debet", Decimal(3), "u"), ("m", day, "Bakker", "debet", Decimal(3), "v")]
+    current = spark.createDataFrame(lines, f"{line}, trans_id string")
+    new = [("l", day, "Bakker", "debet", Decimal(k), "ASN Bank", "a.csv", k) for k in (1, 3)]
+    new_rows = spark.createDataFrame(new, f"{line}, bank string, file_name string, row_no int")
+    add_up, seen = I.stored_payments, []
+
+    def counted(rows):
+        seen.append(rows.count())
+        return add_up(rows)
+
+    monkeypatch.setattr(I, "stored_payments", counted)
+    assert {r.row_no: r.repeats for r in I.mark_repeats(new_rows, current).collect()} == {1: None, 3: "ledger"}
+    assert seen == [2]
+
+
 def test_january_learns_from_last_year(spark):
     d = data_dir("sf0.001")
     new = P.import_bank_files(spark, d)
